@@ -38,3 +38,12 @@ def number_rows(df: DataFrame, order_by: list[str], name: str, after: int = 0) -
     return (numbered
             .withColumn(name, F.lit(after).cast("long") + F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1)
             .drop("_row_id", "_part", "_pos", "_offset"))
+
+
+def high_water_mark(df: DataFrame, column: str) -> int:
+    """The largest stored key (0 for an empty table); new keys start above it.
+
+    One aggregate value comes back to the driver.
+    """
+    value = df.agg(F.max(column)).first()[0]
+    return int(value) if value is not None else 0
