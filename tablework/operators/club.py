@@ -50,10 +50,12 @@ def genre_spend(players: DataFrame, sessions: DataFrame, computers: DataFrame,
     Games are filtered to the genres at the scan and counted per session and
     genre before the join, so the join carries one row per (session, genre)
     instead of one per game; multiplying the session price by that count gives
-    the same sum. Players sharing a profile name merge, as the report groups by
+    the same sum. Games are hash-partitioned by session once, which serves both
+    the count and the join. Players sharing a profile name merge, as the report groups by
     name. Ties break by name, then genre.
     """
     played = (games.filter(F.col("genre").isin(list(genres)))
+              .repartition("session_id")
               .groupBy("session_id", "genre")
               .agg(F.count(F.lit(1)).alias("games")))
     spend = (played.join(priced_sessions(players, sessions, computers, zones)
