@@ -34,6 +34,10 @@ def client_category_extremes(spark: SparkSession, root: str) -> DataFrame:
     return shop_reports.client_category_extremes(client_category_counts(spark, root))
 
 
+def client_category_extremes_correlated(spark: SparkSession, root: str) -> DataFrame:
+    return shop_reports.client_category_extremes_correlated(client_category_counts(spark, root))
+
+
 def client_category_extremes_first5(spark: SparkSession, root: str) -> DataFrame:
     return shop_reports.first_clients(client_category_extremes(spark, root), 5)
 
