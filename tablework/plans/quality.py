@@ -218,3 +218,79 @@ l AS (SELECT order_id, count(*) AS blocking_lines FROM (SELECT DISTINCT * FROM o
       WHERE order_id IS NOT NULL GROUP BY order_id)
 SELECT d.seq, d.order_id, l.blocking_lines FROM d JOIN l ON d.order_id = l.order_id
 """
+
+PRODUCTS_QUALITY_SQL = """
+WITH r AS (SELECT *, count(*) AS copies FROM shop_products GROUP BY ALL),
+k AS (SELECT product_id, count(*) AS variants, max(copies) AS copies FROM r GROUP BY product_id)
+SELECT DISTINCT * FROM (
+  SELECT product_id, 'repeated_row' AS rule FROM k WHERE copies > 1
+  UNION ALL SELECT product_id, 'primary_key' FROM k WHERE variants > 1
+  UNION ALL SELECT product_id, 'product_name_null' FROM r WHERE product_name IS NULL
+  UNION ALL SELECT product_id, 'price_null' FROM r WHERE price IS NULL
+  UNION ALL SELECT product_id, 'stock_quantity_null' FROM r WHERE stock_quantity IS NULL
+  UNION ALL SELECT product_id, 'product_name_too_long' FROM r WHERE length(rtrim(product_name, ' ')) > 100)
+"""
+
+ORDERS_QUALITY_SQL = """
+WITH r AS (SELECT *, count(*) AS copies FROM shop_orders GROUP BY ALL),
+k AS (SELECT order_id, count(*) AS variants, max(copies) AS copies FROM r GROUP BY order_id)
+SELECT DISTINCT * FROM (
+  SELECT order_id, 'repeated_row' AS rule FROM k WHERE copies > 1
+  UNION ALL SELECT order_id, 'primary_key' FROM k WHERE variants > 1
+  UNION ALL SELECT order_id, 'customer_fk' FROM r
+    WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shop_customers))
+"""
+
+PLAYLISTS_QUALITY_SQL = """
+WITH r AS (SELECT *, count(*) AS copies FROM playlists GROUP BY ALL),
+k AS (SELECT id, count(*) AS variants, max(copies) AS copies FROM r GROUP BY id)
+SELECT DISTINCT * FROM (
+  SELECT id, 'repeated_row' AS rule FROM k WHERE copies > 1
+  UNION ALL SELECT id, 'primary_key' FROM k WHERE variants > 1
+  UNION ALL SELECT id, 'title_null' FROM r WHERE title IS NULL
+  UNION ALL SELECT id, 'title_too_long' FROM r WHERE length(rtrim(title, ' ')) > 255
+  UNION ALL SELECT id, 'user_fk' FROM r WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM listeners))
+"""
+
+LISTEN_HISTORY_QUALITY_SQL = """
+WITH r AS (SELECT *, count(*) AS copies FROM listen_history GROUP BY ALL),
+k AS (SELECT id, count(*) AS variants, max(copies) AS copies FROM r GROUP BY id)
+SELECT DISTINCT * FROM (
+  SELECT id, 'repeated_row' AS rule FROM k WHERE copies > 1
+  UNION ALL SELECT id, 'primary_key' FROM k WHERE variants > 1
+  UNION ALL SELECT id, 'user_fk' FROM r WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM listeners)
+  UNION ALL SELECT id, 'track_fk' FROM r WHERE track_id IS NOT NULL AND track_id NOT IN (SELECT id FROM tracks))
+"""
+
+CATALOG_QUALITY_SQL = """
+WITH ar AS (SELECT *, count(*) AS copies FROM artists GROUP BY ALL),
+ark AS (SELECT id, count(*) AS variants, max(copies) AS copies FROM ar GROUP BY id),
+arh AS (SELECT artist_name, min(id) AS holder FROM ar WHERE artist_name IS NOT NULL GROUP BY artist_name),
+al AS (SELECT *, count(*) AS copies FROM albums GROUP BY ALL),
+alk AS (SELECT id, count(*) AS variants, max(copies) AS copies FROM al GROUP BY id),
+tr AS (SELECT *, count(*) AS copies FROM tracks GROUP BY ALL),
+trk AS (SELECT id, count(*) AS variants, max(copies) AS copies FROM tr GROUP BY id)
+SELECT DISTINCT * FROM (
+  SELECT 'artists' AS table_name, id, 'repeated_row' AS rule FROM ark WHERE copies > 1
+  UNION ALL SELECT 'artists', id, 'primary_key' FROM ark WHERE variants > 1
+  UNION ALL SELECT 'artists', id, 'artist_name_null' FROM ar WHERE artist_name IS NULL
+  UNION ALL SELECT 'artists', id, 'artist_name_too_long' FROM ar WHERE length(rtrim(artist_name, ' ')) > 255
+  UNION ALL SELECT 'artists', ar.id, 'artist_name_unique' FROM ar JOIN arh ON ar.artist_name = arh.artist_name
+    WHERE ar.id > arh.holder
+  UNION ALL SELECT 'albums', id, 'repeated_row' FROM alk WHERE copies > 1
+  UNION ALL SELECT 'albums', id, 'primary_key' FROM alk WHERE variants > 1
+  UNION ALL SELECT 'albums', id, 'title_null' FROM al WHERE title IS NULL
+  UNION ALL SELECT 'albums', id, 'title_too_long' FROM al WHERE length(rtrim(title, ' ')) > 255
+  UNION ALL SELECT 'albums', id, 'release_date_null' FROM al WHERE release_date IS NULL
+  UNION ALL SELECT 'albums', id, 'release_date_future' FROM al WHERE release_date > DATE '2026-01-01'
+  UNION ALL SELECT 'albums', id, 'artist_fk' FROM al
+    WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT id FROM artists)
+  UNION ALL SELECT 'tracks', id, 'repeated_row' FROM trk WHERE copies > 1
+  UNION ALL SELECT 'tracks', id, 'primary_key' FROM trk WHERE variants > 1
+  UNION ALL SELECT 'tracks', id, 'title_null' FROM tr WHERE title IS NULL
+  UNION ALL SELECT 'tracks', id, 'title_too_long' FROM tr WHERE length(rtrim(title, ' ')) > 255
+  UNION ALL SELECT 'tracks', id, 'duration_null' FROM tr WHERE duration IS NULL
+  UNION ALL SELECT 'tracks', id, 'duration_not_positive' FROM tr WHERE duration <= 0
+  UNION ALL SELECT 'tracks', id, 'album_fk' FROM tr
+    WHERE album_id IS NOT NULL AND album_id NOT IN (SELECT id FROM albums))
+"""
