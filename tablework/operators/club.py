@@ -47,19 +47,24 @@ def genre_spend(players: DataFrame, sessions: DataFrame, computers: DataFrame,
                 genres: Iterable[str] = REPORT_GENRES) -> DataFrame:
     """Money spent per profile name and genre for ``genres``, largest first.
 
-    Games are filtered to the genres at the scan and counted per session and
-    genre before the join, so the join carries one row per (session, genre)
-    instead of one per game; multiplying the session price by that count gives
-    the same sum. Games are hash-partitioned by session once, which serves both
-    the count and the join. Players sharing a profile name merge, as the report groups by
-    name. Ties break by name, then genre.
+    Games are filtered to the genres at the scan and counted per session, one
+    count per genre, before the join: the join then carries one row per
+    session instead of one per game, and multiplying the session price by a
+    genre's count gives the same sum. The count is a partial aggregate, so a
+    session with a huge number of games collapses on the map side, and its
+    shuffle by session also serves the join. Players sharing a profile name
+    merge, as the report groups by name. Ties break by name, then genre.
     """
-    played = (games.filter(F.col("genre").isin(list(genres)))
-              .repartition("session_id")
-              .groupBy("session_id", "genre")
-              .agg(F.count(F.lit(1)).alias("games")))
+    genres = list(dict.fromkeys(genres))
+    played = (games.filter(F.col("genre").isin(genres))
+              .groupBy("session_id")
+              .agg(*[F.count_if(F.col("genre") == F.lit(g)).alias(f"_games{i}") for i, g in enumerate(genres)]))
+    per_genre = F.inline(F.array(*[F.struct(F.lit(g).alias("genre"), F.col(f"_games{i}").alias("games"))
+                                   for i, g in enumerate(genres)]))
     spend = (played.join(priced_sessions(players, sessions, computers, zones)
                          .select("session_id", "profile_name", "total_spent"), "session_id")
+             .select("profile_name", "total_spent", per_genre)
+             .filter(F.col("games") > 0)
              .groupBy("profile_name", "genre")
              .agg(F.sum(F.col("total_spent").cast("long") * F.col("games")).alias("total_spent_sum")))
     return spend.orderBy(F.col("total_spent_sum").desc(), F.col("profile_name").asc(), F.col("genre").asc())

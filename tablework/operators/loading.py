@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.operators.quality import check_rules, row_rules
@@ -28,12 +28,14 @@ def split_loadable(rows: DataFrame, spec: TableSpec, loaded_parents: dict[str, D
     """Return (loaded rows, quarantined rows with a ``rule`` column).
 
     ``loaded_parents`` maps each referenced table to its loaded keys (first
-    column). Distinct rows are built after one shuffle by key, which the
-    per-key variant count reuses.
+    column). Copies collapse on the map side and the number of different rows
+    per key is a partial aggregate joined back, so an id holding a large share
+    of the rows is neither gathered in one task nor held in one window.
     """
     key, cols = spec.key, rows.columns
-    distinct_rows = rows.repartition(key).distinct()
-    flagged = distinct_rows.withColumn("_variants", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    distinct_rows = rows.distinct()
+    variants = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
+    flagged = distinct_rows.join(variants, key)
     for ref in spec.references:
         parent = loaded_parents[ref.parent]
         found = parent.select(F.col(parent.columns[0]).alias(ref.column)).distinct().withColumn(f"_has_{ref.column}",

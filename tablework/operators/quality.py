@@ -53,12 +53,12 @@ def _flagged(df: DataFrame, key: str, rules: list[tuple[str, Column]]) -> DataFr
 def _key_rules(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Distinct rows, plus (key, rule) for repeated rows and keys with different rows.
 
-    The rows are shuffled once by key: both the exact-row count and the
-    different-rows-per-key count are then local to a partition.
+    Both counts are partial aggregates: copies collapse on the map side before
+    any shuffle, so an id repeated across a large share of the rows never
+    lands in one task.
     """
     cols = rows.columns
-    counted = (rows.repartition(key)
-               .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
+    counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = (counted.groupBy(key)
                .agg(F.count(F.lit(1)).alias("_variants"), F.max("_copies").alias("_copies")))
     key_flags = _flagged(per_key, key, [("repeated_row", F.col("_copies") > 1),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.text import too_long
@@ -22,9 +22,9 @@ LISTENER_COLUMNS = ("id", "user_name", "email", "created_at", "subscription_type
 
 def successful_inserts(accounts: DataFrame, today: dt.date) -> DataFrame:
     """Ids of the account inserts that succeed (one row per id)."""
-    rows = accounts.select(*LISTENER_COLUMNS).repartition("id").distinct()
-    per_id = Window.partitionBy("id")
-    checked = rows.withColumn("_variants", F.count(F.lit(1)).over(per_id))
+    rows = accounts.select(*LISTENER_COLUMNS).distinct()
+    variants = rows.groupBy("id").agg(F.count(F.lit(1)).alias("_variants"))
+    checked = rows.join(variants, "id")
     holders = (rows.filter(F.col("user_name").isNotNull())
                .groupBy("user_name").agg(F.min("id").alias("_holder")))
     ok = (F.col("user_name").isNotNull() & F.col("created_at").isNotNull() & F.col("subscription_type").isNotNull()
