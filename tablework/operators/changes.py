@@ -9,11 +9,12 @@ from ``after`` otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.keys import number_rows
 from tablework.functions.money import line_amount, whole_total_money
+from tablework.functions.ordered import next_seq
 
 VALID_OPS = ("INSERT", "UPDATE", "DELETE")
 ITEM_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "price")
@@ -107,9 +108,7 @@ def refresh_order_totals(orders: DataFrame, items: DataFrame, feed: DataFrame, b
     key = "order_item_id"
     existing = orders.select("order_id").distinct()
     touched = touched_orders(feed, both).join(existing, "order_id", "left_semi")
-    ordered = Window.partitionBy(key).orderBy("seq")
-    changed = (feed.select(key, "seq", "op", "after")
-               .withColumn("valid_to", F.lead("seq").over(ordered)))
+    changed = next_seq(feed.select(key, "seq", "op", "after"), key, "valid_to")
     first_change = feed.groupBy(key).agg(F.min("seq").alias("valid_to"))
     given = (items.select(*ITEM_COLUMNS).distinct()
              .join(touched, "order_id")
@@ -168,9 +167,10 @@ def insert_batch_violations(batch: DataFrame, items: DataFrame, orders: DataFram
     existing = items.select("order_item_id").distinct().withColumn("_exists", F.lit(True))
     order_ids = orders.select("order_id").distinct().withColumn("_order", F.lit(True))
     product_ids = products.select("product_id").distinct().withColumn("_product", F.lit(True))
-    per_key = Window.partitionBy("order_item_id")
+    in_batch = (batch.filter(F.col("order_item_id").isNotNull())
+                .groupBy("order_item_id").agg(F.count(F.lit(1)).alias("_in_batch")))
     checked = (batch
-               .withColumn("_in_batch", F.count(F.lit(1)).over(per_key))
+               .join(in_batch, "order_item_id", "left")
                .join(existing, "order_item_id", "left")
                .join(order_ids, "order_id", "left")
                .join(product_ids, "product_id", "left"))
