@@ -76,8 +76,8 @@ def insert_order_lines(spark: SparkSession, root: str, batch: DataFrame, now: dt
     """All-or-nothing insert of ``batch`` (``seq`` plus the order-line columns) into order_items.
 
     Violations are written with their rule; if there are none the batch is
-    appended and an INSERT change is written per appended row. Returns the
-    resulting table.
+    appended and an INSERT change (after image set, before null, in the shape
+    of the change feed) is written per appended row. Returns the resulting table.
     """
     out = out or new_run_dir(spark, "order_items_insert")
     items = read_table(spark, root, "order_items")
@@ -88,8 +88,13 @@ def insert_order_lines(spark: SparkSession, root: str, batch: DataFrame, now: dt
     given = items.select(*ch.ITEM_COLUMNS).distinct()
     if passes:
         appended = batch.select(*ch.ITEM_COLUMNS)
+        feed_schema = SCHEMAS["shop_changes"]
+        image_type = feed_schema["after"].dataType
+        after = F.struct(*[(F.col(f.name) if f.name in ch.ITEM_COLUMNS else F.lit(None)).cast(f.dataType).alias(f.name)
+                           for f in image_type.fields])
         (batch.select("seq", F.lit("order_items").alias("table_name"), F.lit("INSERT").alias("op"),
-                      F.lit(now).alias("changed_at"))
+                      F.lit(now).cast(feed_schema["changed_at"].dataType).alias("changed_at"),
+                      F.lit(None).cast(image_type).alias("before"), after.alias("after"))
          .write.mode("errorifexists").parquet(f"{out}/changes"))
         result = given.unionByName(appended)
     else:

@@ -181,3 +181,48 @@ def test_order_processing_totals_follow_accepted_calls(spark, root):
         expected[seq] = whole(given[c["order_id"]])
     got = {r["seq"]: r["order_total"] for r in routine_jobs.order_processing_run(spark, root).collect()}
     assert got == expected
+
+
+def model_create_calls(root):
+    customers = {c["customer_id"] for c in rows(root, "shop_customers")}
+    return {c["seq"]: None if c["customer_id"] in customers else "unknown_customer"
+            for c in calls_of(root, "create_order")}
+
+
+def model_playlist_calls(root):
+    tracks = {t["id"] for t in rows(root, "tracks")}
+    playlists = {p["id"] for p in rows(root, "playlists")}
+    stored, out = set(), {}
+    for c in calls_of(root, "add_track_to_playlist"):
+        pair = (c["playlist_id"], c["track_id"])
+        if c["track_id"] not in tracks:
+            out[c["seq"]] = "unknown_track"
+        elif c["playlist_id"] not in playlists:
+            out[c["seq"]] = "unknown_playlist"
+        elif pair in stored:
+            out[c["seq"]] = "duplicate_pair"
+        else:
+            stored.add(pair)
+            out[c["seq"]] = None
+    return out
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_reject_reason_summary_counts_model_outcomes(spark, data_root, tables):
+    root = f"{data_root}/{tables}"
+    want = defaultdict(int)
+    for routine, decided in (("create_order", model_create_calls(root)),
+                             ("add_product_to_order", model_item_calls(root)[0]),
+                             ("add_track_to_playlist", model_playlist_calls(root))):
+        for reason in decided.values():
+            want[(routine, reason or "accepted")] += 1
+    known = {"create_order", "add_product_to_order", "add_track_to_playlist"}
+    first = {}
+    for c in rows(root, "routine_calls"):
+        first.setdefault(c["seq"], c)
+    for c in first.values():
+        if c["routine"] not in known:
+            want[(c["routine"], "unknown_routine")] += 1
+    got = {(r["routine"], r["outcome"]): r["calls"] for r in routine_jobs.reject_reason_summary(spark, root).collect()}
+    assert got == dict(want)
+    assert sum(got.values()) == len(first)
