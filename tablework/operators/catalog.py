@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablework.operators.lookup import lookup
+
 ALBUM_DURATIONS_VIEW = "all_albums_duration"
 
 
@@ -36,24 +38,6 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def lookup(df: DataFrame, column: str, keys: DataFrame | Iterable, columns: list[str]) -> DataFrame:
-    """Distinct rows of ``df`` whose ``column`` equals one of ``keys``.
-
-    A literal key list becomes an ``IN`` filter that reaches the Parquet scan
-    (row groups whose min/max exclude every key are skipped); a key table is a
-    semi join, so a long list never passes through the driver. Null never
-    matches.
-    """
-    rows = df.select(*columns)
-    if isinstance(keys, DataFrame):
-        key_col = keys.columns[0]
-        matched = rows.join(keys.select(F.col(key_col).alias(column)).filter(F.col(column).isNotNull()).distinct(),
-                            column, "left_semi")
-    else:
-        matched = rows.filter(F.col(column).isin(list(keys)))
-    return matched.distinct()
-
-
 def plays_by_user(history: DataFrame, user_ids: DataFrame | Iterable) -> DataFrame:
     return lookup(history, "user_id", user_ids, ["id", "user_id", "track_id", "listened_at"])
 

@@ -7,6 +7,7 @@ tables registered under their file names; the tests compare the two.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,12 @@ def order_lines_with_products(spark: SparkSession, root: str) -> DataFrame:
                                                   read_table(spark, root, "shop_products"))
 
 
+def order_lines_of_orders(spark: SparkSession, root: str, order_ids: DataFrame | Iterable[int]) -> DataFrame:
+    """The lines of the given orders with their products' names and current prices."""
+    return shop_reports.order_lines_of_orders(read_table(spark, root, "order_items"),
+                                              read_table(spark, root, "shop_products"), order_ids)
+
+
 def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
     return shop_reports.orders_without_items(read_table(spark, root, "shop_orders"),
                                              read_table(spark, root, "order_items"))
@@ -93,11 +100,16 @@ def _layout_slices(spark: SparkSession) -> int:
 
 
 def history_user_layout(spark: SparkSession, root: str, out: str | None = None,
-                        buckets: int | None = None) -> DataFrame:
-    """Distinct plays written bucketed and sorted by user; returns the written table."""
+                        buckets: int | None = None, table: str | None = None) -> DataFrame:
+    """Distinct plays written bucketed and sorted by user; returns the written table.
+
+    The catalog name defaults to one of its own per run, so runs in one
+    session never collide.
+    """
     out = out or new_run_dir(spark, "history_by_user")
+    table = table or f"history_by_user_{uuid.uuid4().hex[:12]}"
     history = read_table(spark, root, "listen_history").distinct()
-    return layouts.write_bucketed(history, "user_id", buckets or _layout_slices(spark), "history_by_user", out)
+    return layouts.write_bucketed(history, "user_id", buckets or _layout_slices(spark), table, out)
 
 
 def tracks_title_layout(spark: SparkSession, root: str, out: str | None = None,
