@@ -23,9 +23,9 @@ def _first(rules: list[tuple[str, Column]]) -> Column:
     return F.coalesce(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules], F.lit(None))
 
 
-def split_loadable(rows: DataFrame, spec: TableSpec, loaded_parents: dict[str, DataFrame],
-                   today: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Return (loaded rows, quarantined rows with a ``rule`` column).
+def decide_rows(rows: DataFrame, spec: TableSpec, loaded_parents: dict[str, DataFrame],
+                today: dt.date) -> DataFrame:
+    """Every distinct row with ``rule``: the first rule it breaks, null if it loads.
 
     ``loaded_parents`` maps each referenced table to its loaded keys (first
     column). Copies collapse on the map side and the number of different rows
@@ -51,10 +51,16 @@ def split_loadable(rows: DataFrame, spec: TableSpec, loaded_parents: dict[str, D
                    .groupBy(col).agg(F.min(key).alias(f"_holder_{col}")))
         flagged = flagged.join(holders, col, "left")
         unique_rules.append((f"{col}_unique", F.col(f"_holder_{col}") < F.col(key)))
-    decided = flagged.withColumn("rule", F.coalesce(F.col("_local"), _first(unique_rules), F.col("_later")))
-    loaded = decided.filter(F.col("rule").isNull()).select(*cols)
-    quarantined = decided.filter(F.col("rule").isNotNull()).select(*cols, "rule")
-    return loaded, quarantined
+    return (flagged.withColumn("rule", F.coalesce(F.col("_local"), _first(unique_rules), F.col("_later")))
+            .select(*cols, "rule"))
+
+
+def split_decided(decided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(loaded rows without ``rule``, quarantined rows with it) from ``decide_rows`` output."""
+    cols = [c for c in decided.columns if c != "rule"]
+    return (decided.filter(F.col("rule").isNull()).select(*cols),
+            decided.filter(F.col("rule").isNotNull()))
+
 
 
 def load_summary(table_name: str, raw: DataFrame, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,7 +109,10 @@ def load_tables(spark: SparkSession, root: str, tables: tuple[str, ...], out: st
                 today: dt.date = TODAY) -> DataFrame:
     """Load ``tables`` (parents first) into ``out/<table>``, quarantine into ``out/quarantine/<table>``.
 
-    Each loaded table is written before its children are checked against it,
+    Each table's rows are decided once and kept persisted while the loaded
+    and quarantined tables are split from them, so the checks never run
+    twice (a lost executor's share is recomputed from the lineage). Each
+    loaded table is written before its children are checked against it,
     which also cuts the lineage between tables. Returns the per-table counts.
     """
     summaries = []
@@ -117,9 +121,11 @@ def load_tables(spark: SparkSession, root: str, tables: tuple[str, ...], out: st
         spec = SPECS[table]
         raw = read_table(spark, root, table)
         parents = {ref.parent: loaded_keys[ref.parent] for ref in spec.references}
-        loaded, rejected = loading.split_loadable(raw, spec, parents, today)
+        decided = loading.decide_rows(raw, spec, parents, today).persist(StorageLevel.MEMORY_AND_DISK)
+        loaded, rejected = loading.split_decided(decided)
         loaded.write.mode("errorifexists").parquet(f"{out}/{table}")
         rejected.write.mode("errorifexists").parquet(f"{out}/quarantine/{table}")
+        decided.unpersist()
         loaded_back = spark.read.schema(spec.schema).parquet(f"{out}/{table}")
         rejected_back = spark.read.parquet(f"{out}/quarantine/{table}")
         loaded_keys[table] = loaded_back.select(spec.key)
