@@ -27,12 +27,17 @@ def _shop(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def client_category_counts(spark: SparkSession, root: str) -> DataFrame:
-    return shop_reports.client_category_counts(**_shop(spark, root))
+def client_category_counts(spark: SparkSession, root: str, join_hint: str | None = None) -> DataFrame:
+    return shop_reports.client_category_counts(**_shop(spark, root), join_hint=join_hint)
 
 
-def client_category_extremes(spark: SparkSession, root: str) -> DataFrame:
-    return shop_reports.client_category_extremes(client_category_counts(spark, root))
+def client_category_extremes(spark: SparkSession, root: str, join_hint: str | None = None) -> DataFrame:
+    """Per active client, the most and fewest purchases in one category.
+
+    ``join_hint="merge"`` runs the joins without hashing, as a session that
+    turns hash joins off would; the result is the same.
+    """
+    return shop_reports.client_category_extremes(client_category_counts(spark, root, join_hint))
 
 
 def client_category_extremes_correlated(spark: SparkSession, root: str) -> DataFrame:
