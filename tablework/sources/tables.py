@@ -33,6 +33,8 @@ def read_distinct(spark: SparkSession, root: str, name: str, *columns: str) -> D
     return df.distinct()
 
 
-def read_shared(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table without a declared schema here (read with its stored schema)."""
-    return spark.read.parquet(table_path(root, name))
+def read_shared(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
+    """A table without a declared schema here: read with ``schema`` (a DDL string of the columns
+    wanted), which skips schema inference, or else with its stored schema."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(root, name))
