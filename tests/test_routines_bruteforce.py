@@ -1,6 +1,6 @@
 """Bulk routine and change-feed jobs against one-call-at-a-time Python models.
 
-The models read the sf0.01 extracts with pyarrow and replay calls and changes
+The models read the sf0.01 extracts and the small odd-row tables with pyarrow and replay calls and changes
 in seq order exactly as the stored procedures and triggers would, row by row.
 """
 
@@ -16,9 +16,9 @@ from tablework.plans import changes as change_jobs
 from tablework.plans import routines as routine_jobs
 
 
-@pytest.fixture(scope="module")
-def root(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(data_root, request):
+    return f"{data_root}/{request.param}"
 
 
 def rows(root, name):
