@@ -23,25 +23,32 @@ def _first(rules: list[tuple[str, Column]]) -> Column:
     return F.coalesce(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules], F.lit(None))
 
 
+def keys_with_variants(distinct_rows: DataFrame, key: str) -> DataFrame:
+    """(key, _variants) for the keys that carry two or more different rows."""
+    return (distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
+            .filter(F.col("_variants") > 1))
+
+
 def decide_rows(rows: DataFrame, spec: TableSpec, loaded_parents: dict[str, DataFrame],
                 today: dt.date) -> DataFrame:
     """Every distinct row with ``rule``: the first rule it breaks, null if it loads.
 
     ``loaded_parents`` maps each referenced table to its loaded keys (first
-    column). Copies collapse on the map side and the number of different rows
-    per key is a partial aggregate joined back, so an id holding a large share
-    of the rows is neither gathered in one task nor held in one window.
+    column). Copies collapse on the map side; the keys carrying two or more
+    different rows come from a partial aggregate and are joined back. That set
+    is normally tiny, so adaptive execution broadcasts it once its size is
+    measured and the rows are not shuffled by key; if it is large, the join is
+    a skew-split sort-merge join. No id is gathered in one task or window.
     """
     key, cols = spec.key, rows.columns
     distinct_rows = rows.distinct()
-    variants = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
-    flagged = distinct_rows.join(variants, key)
+    flagged = distinct_rows.join(keys_with_variants(distinct_rows, key), key, "left")
     for ref in spec.references:
         parent = loaded_parents[ref.parent]
         found = parent.select(F.col(parent.columns[0]).alias(ref.column)).distinct().withColumn(f"_has_{ref.column}",
                                                                                                 F.lit(True))
         flagged = flagged.join(found, ref.column, "left")
-    local = row_rules(spec, today) + [("primary_key", F.col("_variants") > 1)]
+    local = row_rules(spec, today) + [("primary_key", F.col("_variants").isNotNull())]
     later = [(ref.rule, F.col(ref.column).isNotNull() & F.col(f"_has_{ref.column}").isNull())
              for ref in spec.references] + check_rules(spec, today)
     flagged = flagged.withColumn("_local", _first(local)).withColumn("_later", _first(later))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.text import too_long
+from tablework.operators.loading import keys_with_variants
 from tablework.sources.schemas import MONEY, SUBSCRIPTION_TYPES
 
 LISTENER_COLUMNS = ("id", "user_name", "email", "created_at", "subscription_type")
@@ -23,15 +24,14 @@ LISTENER_COLUMNS = ("id", "user_name", "email", "created_at", "subscription_type
 def successful_inserts(accounts: DataFrame, today: dt.date) -> DataFrame:
     """Ids of the account inserts that succeed (one row per id)."""
     rows = accounts.select(*LISTENER_COLUMNS).distinct()
-    variants = rows.groupBy("id").agg(F.count(F.lit(1)).alias("_variants"))
-    checked = rows.join(variants, "id")
+    checked = rows.join(keys_with_variants(rows, "id"), "id", "left")
     holders = (rows.filter(F.col("user_name").isNotNull())
                .groupBy("user_name").agg(F.min("id").alias("_holder")))
     ok = (F.col("user_name").isNotNull() & F.col("created_at").isNotNull() & F.col("subscription_type").isNotNull()
           & ~too_long("user_name", 255)
           & (F.col("created_at") <= F.lit(today))
           & F.col("subscription_type").isin(list(SUBSCRIPTION_TYPES))
-          & (F.col("_variants") == 1)
+          & F.col("_variants").isNull()
           & (F.col("_holder") == F.col("id")))
     return checked.join(holders, "user_name", "left").filter(ok).select(F.col("id").alias("user_id"))
 
