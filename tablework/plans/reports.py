@@ -122,7 +122,7 @@ def tracks_title_layout(spark: SparkSession, root: str, out: str | None = None,
     """Distinct tracks written as title-ordered files; returns the written table."""
     out = out or new_run_dir(spark, "tracks_by_title")
     tracks = read_table(spark, root, "tracks").distinct()
-    return layouts.write_range_sorted(tracks, "title", files or _layout_slices(spark), out)
+    return layouts.write_range_sorted(tracks, "title", files or _layout_slices(spark), out, tiebreak="id")
 
 
 def customers_status_layout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
