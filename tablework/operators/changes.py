@@ -135,12 +135,21 @@ def rewrite_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
             .select(*ORDER_COLUMNS))
 
 
-def total_refresh_audit(feed: DataFrame, now: Column) -> DataFrame:
-    """One UPDATE audit entry per item change that names an order (a refresh updates the order)."""
-    return (feed.select("seq", image_field("order_id").alias("order_id"))
-            .filter(F.col("order_id").isNotNull())
-            .select("seq", "order_id", F.lit(None).cast("long").alias("customer_id"),
-                    F.lit("UPDATE").alias("action"), now.alias("log_date")))
+def total_refresh_audit(feed: DataFrame, now: Column, orders: DataFrame | None = None) -> DataFrame:
+    """One UPDATE audit entry per item change that names an order (a refresh updates the order).
+
+    With ``orders`` the entry carries the order's customer, as the order's own
+    update would log it (the smallest one if a key has several rows; null for
+    an order not in the table). One entry per change either way.
+    """
+    entries = (feed.select("seq", image_field("order_id").alias("order_id"))
+               .filter(F.col("order_id").isNotNull()))
+    if orders is None:
+        entries = entries.withColumn("customer_id", F.lit(None).cast("long"))
+    else:
+        owners = orders.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
+        entries = entries.join(owners, "order_id", "left")
+    return entries.select("seq", "order_id", "customer_id", F.lit("UPDATE").alias("action"), now.alias("log_date"))
 
 
 def order_audit_entries(feed: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def refresh_order_totals(spark: SparkSession, root: str, both: bool = False, now
     totals = _write(ch.refresh_order_totals(orders, read_table(spark, root, "order_items"), feed, both),
                     f"{out}/refreshed_totals")
     ch.rewrite_totals(orders, totals).write.mode("errorifexists").parquet(f"{out}/shop_orders")
-    ch.total_refresh_audit(feed, F.lit(now)).write.mode("errorifexists").parquet(f"{out}/order_log")
+    ch.total_refresh_audit(feed, F.lit(now), orders).write.mode("errorifexists").parquet(f"{out}/order_log")
     return totals
 
 
