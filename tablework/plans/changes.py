@@ -137,3 +137,40 @@ SELECT row_number() OVER (ORDER BY seq) AS log_id,
        op AS action, changed_at AS log_date
 FROM f
 """
+
+
+def _refresh_totals_sql(both: bool) -> str:
+    """Touched existing orders with their lines as they stood right after each order's last touching change."""
+    moved_from = ("UNION ALL SELECT seq, before.order_id FROM v WHERE op = 'UPDATE' AND before IS NOT NULL"
+                  if both else "")
+    return f"""
+WITH v AS (
+  SELECT * FROM (
+    SELECT seq, op, before, after,
+           CASE WHEN op = 'DELETE' THEN before.order_item_id ELSE after.order_item_id END AS k,
+           CASE WHEN op = 'DELETE' THEN before.order_id ELSE after.order_id END AS touched
+    FROM (SELECT DISTINCT * FROM shop_changes WHERE table_name = 'order_items')
+    WHERE op IN ('INSERT', 'UPDATE', 'DELETE'))
+  WHERE k IS NOT NULL),
+iv AS (SELECT *, lead(seq) OVER (PARTITION BY k ORDER BY seq) AS valid_to FROM v),
+touches AS (SELECT seq, touched AS order_id FROM v {moved_from}),
+t AS (SELECT order_id, max(seq) AS touch_seq FROM touches
+      WHERE order_id IS NOT NULL AND order_id IN (SELECT order_id FROM shop_orders) GROUP BY order_id),
+fc AS (SELECT k, min(seq) AS first_seq FROM v GROUP BY k),
+g AS (SELECT DISTINCT order_item_id, order_id, product_id, quantity, price FROM order_items),
+amounts AS (
+  SELECT t.order_id, g.quantity * g.price AS amount
+  FROM g JOIN t ON g.order_id = t.order_id LEFT JOIN fc ON fc.k = g.order_item_id
+  WHERE fc.first_seq IS NULL OR t.touch_seq < fc.first_seq
+  UNION ALL
+  SELECT t.order_id, iv.after.quantity * iv.after.price
+  FROM iv JOIN t ON iv.after.order_id = t.order_id
+  WHERE iv.op <> 'DELETE' AND iv.seq <= t.touch_seq AND (iv.valid_to IS NULL OR t.touch_seq < iv.valid_to))
+SELECT t.order_id, CAST(round(coalesce(sum(a.amount), 0), 0) AS DECIMAL(10,2)) AS total_amount
+FROM t LEFT JOIN amounts a ON a.order_id = t.order_id
+GROUP BY t.order_id
+"""
+
+
+REFRESH_ORDER_TOTALS_SQL = _refresh_totals_sql(both=False)
+REFRESH_ORDER_TOTALS_BOTH_SQL = _refresh_totals_sql(both=True)
