@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +34,22 @@ def fold(key: Column | str, folds: int) -> Column:
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
+
+
+class WordHashes(dict):
+    """Remembers the 64-bit hash of each word's normal form; an empty normal form hashes to 0."""
+
+    def __init__(self, normal: Callable[[str], str] | None = None, remembered: int = 500_000):
+        self.normal, self.remembered = normal, remembered
+
+    def __missing__(self, word: str | bytes) -> int:
+        import xxhash
+
+        plain = self.normal(word) if self.normal else word
+        self[word] = found = xxhash.xxh3_64_intdigest(plain) if plain else 0
+        return found
+
+    def of(self, words: list) -> np.ndarray:
+        if len(self) > self.remembered:
+            self.clear()
+        return np.array([self[w] for w in words], dtype=np.uint64)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm import language, licenses, packing, quality, topk
+from tablework.llm import decontamination, jaccard, language, licenses, line_dedup, packing, quality, topk
 from tablework.llm.common import fold, table
 
 
@@ -42,3 +42,19 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     found = topk.top_k(table(spark, root, "embeddings"), F.col("id") % 20 == 0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark passage that stands in a document."""
+    return decontamination.find_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that an earlier document holds, as a digest."""
+    kept = line_dedup.dedup_lines(table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near duplicates."""
+    return jaccard.near_duplicates(table(spark, root, "documents"))
