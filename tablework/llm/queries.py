@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm import decontamination, jaccard, language, licenses, line_dedup, packing, quality, topk
+from tablework.llm import (
+    decontamination, html_text, jaccard, language, licenses, line_dedup, packing, quality, topk, warc,
+)
 from tablework.llm.common import fold, table
 
 
@@ -58,3 +60,13 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return jaccard.near_duplicates(table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from the archives written for it."""
+    return warc.archive_round_trip(table(spark, root, "pages")).drop("html", "url")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's visible text."""
+    return html_text.extract_text(table(spark, root, "pages"))
