@@ -8,6 +8,7 @@ each alignment found is then compared token by token.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,27 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.llm.common import WordHashes, text_rows, written
+from tablework.llm.common import text_rows, word_hashes, written
 
 #: Window positions that each mask looks at.
 MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 7), (0, 1, 4, 5, 8))
+_PUNCTUATION = string.punctuation.encode()
 #: One odd number per window position.
 _FACTORS = np.random.default_rng(1).integers(1 << 62, size=9, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FILTER_BITS = 1 << 25
 
 
-def _plain(word: str) -> str:
-    """A word without what is neither letter nor digit."""
-    return word if word.isalnum() else "".join(filter(str.isalnum, word))
-
-
-_HASHES = WordHashes(_plain)
-
-
 def tokens(text: str) -> np.ndarray:
-    """A 64-bit hash for every word that has a letter or digit; case and punctuation don't matter."""
-    found = _HASHES.of(text.lower().split())
-    return found[found != 0]
+    """A 64-bit hash for every word; case and ASCII punctuation don't matter."""
+    return word_hashes(text.lower().encode("utf-8", "surrogatepass").translate(None, _PUNCTUATION))
 
 
 def windows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

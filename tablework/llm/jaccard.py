@@ -22,32 +22,26 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.llm.common import WordHashes, text_rows, written
+from tablework.llm.common import mix, text_rows, word_hashes, written
 from tablework.llm.components import connected_components
 
 #: Shingles whose frequency orders them; all others count as rare, in hash order. Any order gives the same result.
 FREQUENT = 100_000
 #: Characters of text behind one shard of an index.
 SHARD = 24_000_000
-_HASHES = WordHashes()
 _ODD = np.random.default_rng(2).integers(1 << 62, size=16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
 def shingles(text: str, size: int) -> np.ndarray:
     """The distinct shingles of a text as ascending hashes. Fewer words than ``size`` are one shingle."""
-    words = _HASHES.of(text.encode("utf-8", "surrogatepass").lower().split())
+    words = word_hashes(text.encode("utf-8", "surrogatepass").lower())
     if not len(words):
         return words
     n = min(size, len(words))
     mixed = np.full(len(words) - n + 1, n, np.uint64)
     for at in range(n):
         mixed += words[at:len(words) - n + 1 + at] * _ODD[at]
-    return np.unique(_mix(mixed))
+    return np.unique(mix(mixed))
 
 
 def _needed(size: int, other: int, percent: int) -> int:
@@ -92,7 +86,7 @@ def _nodes(docs: DataFrame, size: int, percent: int, frequent: Broadcast) -> Dat
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = shingles(text, size)
                 n = len(found)
-                node = int(_mix(np.array([np.bitwise_xor.reduce(_mix(found + _ODD[15])) + np.uint64(n)]))[0]) if n else 0
+                node = int(mix(np.array([np.bitwise_xor.reduce(mix(found + _ODD[15])) + np.uint64(n)]))[0]) if n else 0
                 known = int(np.isin(found, keys, assume_unique=True).sum()) if len(keys) else 0
                 first = _first(found, n - -(-percent * n // 100) + 1, keys, counts) if n else found
                 rows.append((doc_id, n, node - (1 << 64) * (node >> 63), (n << 24) - known, first.tobytes()))
@@ -143,7 +137,7 @@ def _stars(nodes: DataFrame, frequent: Broadcast, shards: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int64))
                                               for c in ("token", "node", "rank")], ["token", "node", "rank"])
 
-    packed = written(nodes.select("node", "rank", "first").mapInArrow(deal, "shard int, token binary, node binary, rank binary"), "jaccard")
+    packed = nodes.select("node", "rank", "first").mapInArrow(deal, "shard int, token binary, node binary, rank binary")
     rare = packed.where("shard >= 0").groupBy("shard").applyInArrow(join, "hub long, node long")
     rows = packed.where("shard < 0").mapInArrow(unpack, "token long, node long, rank long").distinct()
     hubs = rows.groupBy("token").agg(F.min(F.struct("rank", "node")).alias("hub")).select("token", F.col("hub.node").alias("hub"))
@@ -151,15 +145,18 @@ def _stars(nodes: DataFrame, frequent: Broadcast, shards: int) -> DataFrame:
     return rare.union(common).distinct()
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int, frequent: Broadcast, residue: bool) -> DataFrame:
+def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int, frequent: Broadcast, residue: bool) -> DataFrame:
     """Each pair (hub, node) with ``similar``, and with ``residue`` the node's first shingles that its hub lacks.
 
-    Nodes are sorted behind their hub's set, so a task holds one hub and reads the others past it.
+    Nodes are sorted behind their hub, so a task holds one hub and reads the others past it. Hubs of very many
+    nodes are compared in several places.
     """
-    members = pairs.join(sets, "node").select("hub", "node", F.lit(1).alias("is_member"), "found", F.pmod("node", F.lit(16)).alias("part"))
-    parts = pairs.select("hub", F.pmod("node", F.lit(16)).alias("part")).distinct()
-    heads = parts.join(sets.withColumnRenamed("node", "hub"), "hub").select(
-        "hub", F.col("hub").alias("node"), F.lit(0).alias("is_member"), "found", "part")
+    places = F.ceil(F.col("nodes") / 256)
+    pairs = (pairs.join(pairs.groupBy("hub").agg(F.count("*").alias("nodes")), "hub")
+             .select("hub", "node", F.pmod("node", places).alias("part")))
+    members = pairs.join(texts, "node").select("hub", "node", "part", F.lit(True).alias("is_member"), "text")
+    heads = pairs.select("hub", "part").distinct().join(texts.withColumnRenamed("node", "hub"), "hub").select(
+        "hub", F.col("hub").alias("node"), "part", F.lit(False).alias("is_member"), "text")
     rows = heads.union(members).repartition("hub", "part").sortWithinPartitions("hub", "part", "is_member")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,8 +164,8 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int, frequent: Broadca
         head = np.zeros(0, np.uint64)
         for batch in batches:
             out = []
-            for hub, node, is_member, found in zip(*(batch.column(c).to_pylist() for c in ("hub", "node", "is_member", "found"))):
-                own = np.frombuffer(found, np.uint64)
+            for hub, node, is_member, text in zip(*(batch.column(c).to_pylist() for c in ("hub", "node", "is_member", "text"))):
+                own = shingles(text, size)
                 if not is_member:
                     head = own
                     continue
@@ -213,14 +210,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     named = stars.select("node").union(stars.select("hub")).distinct()
     heads = real.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(named, "node", "left_semi")
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(
-                [shingles(t, size).tobytes() for t in batch.column("text").to_pylist()], pa.binary())], ["node", "found"])
-
-    sets = written(docs.join(heads, "doc_id").select("node", "text").mapInArrow(sets_of, "node long, found binary")
-                   .dropDuplicates(["node"]), "jaccard")
-    compared = written(_compared(stars, sets, percent, frequent, residue=True), "jaccard")
+    texts = written(docs.join(heads, "doc_id").select("node", "text"), "jaccard")
+    compared = written(_compared(stars, texts, size, percent, frequent, residue=True), "jaccard")
     links = compared.where("similar").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     # what the hubs left open: two nodes with the same hub that share a shingle the hub lacks
     groups = connected_components(links)
@@ -231,7 +222,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     left, right = open_rows.alias("l"), open_rows.alias("r")
     pairs = (left.join(right, ["hub", "token"]).where("l.node < r.node AND l.root <> r.root")
              .select(F.col("l.node").alias("hub"), F.col("r.node").alias("node")).distinct())
-    more = _compared(written(pairs, "jaccard"), sets, percent, frequent, residue=False).where("similar")
+    more = _compared(written(pairs, "jaccard"), texts, size, percent, frequent, residue=False).where("similar")
     groups = connected_components(links.union(more.select("hub", "node")))
     label = (real.select("node", "doc_id").join(groups, "node", "left").groupBy(F.coalesce("root", "node").alias("root"))
              .agg(F.min("doc_id").alias("component_id")))
