@@ -4,8 +4,8 @@ Two shingle sets that are similar enough must share a shingle among the first fe
 the shingles are put in. Three orders are used: by frequency over all documents, rarest first; and by hash value,
 up and down. The first finds candidates; a candidate pair is compared in full only if the other two agree.
 
-Equal sets are one node from the start. Within the documents that share a shingle, not every pair is tried: all are
-compared with one of them, the hub, the smallest set. A similar pair that is not tied together by the hub must share
+Equal sets are one node from the start. Nodes that share a shingle gather around one of them, the hub, the smallest
+set. Around small hubs all pairs are tried. Around large ones all nodes are compared with the hub only. A similar pair that is not tied together by the hub must share
 shingles that the hub lacks, so a second index over just those finds it. A group of thousands of near copies thus
 costs about one comparison for each, and no link that joins two groups is lost.
 """
@@ -27,6 +27,8 @@ from tablework.llm.components import connected_components
 
 #: Shingles whose frequency orders them; all others count as rare, in hash order. Any order gives the same result.
 FREQUENT = 100_000
+#: Nodes around a hub up to which all pairs are tried.
+FEW = 12
 #: Characters of text behind one shard of an index.
 SHARD = 24_000_000
 _ODD = np.random.default_rng(2).integers(1 << 62, size=16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -49,6 +51,19 @@ def _needed(size: int, other: int, percent: int) -> int:
     return -(-percent * (size + other) // (100 + percent))
 
 
+def _outline(found: np.ndarray) -> bytes:
+    """How many shingles fall into each of about half as many hash ranges: an upper bound for intersections."""
+    places = 1 << max(6, (len(found) // 2).bit_length())
+    counts = np.bincount((found >> np.uint64(40)).astype(np.int64) % places, minlength=places)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _at_most(a: bytes, b: bytes) -> int:
+    """No two sets with these outlines have more shingles in common."""
+    x, y = sorted((np.frombuffer(o, np.uint8).astype(np.int64) for o in (a, b)), key=len)
+    return int(np.minimum(x, y.reshape(-1, len(x)).sum(0)).sum()) if max(x.max(), y.max()) < 255 else 1 << 62
+
+
 def _first(found: np.ndarray, n: int, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The ``n`` first shingles in the order by frequency, then hash."""
     at = np.searchsorted(frequent, found)
@@ -77,7 +92,7 @@ def _frequent_shingles(docs: DataFrame, size: int) -> Broadcast:
 
 
 def _nodes(docs: DataFrame, size: int, percent: int, frequent: Broadcast) -> DataFrame:
-    """Per document: number of shingles, the hash of the whole set (``node``), its rank as a hub, its first shingles."""
+    """Per document: number of shingles, the hash of the whole set (``node``), its rank as a hub, its first shingles, its outline."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = frequent.value
@@ -89,13 +104,13 @@ def _nodes(docs: DataFrame, size: int, percent: int, frequent: Broadcast) -> Dat
                 node = int(mix(np.array([np.bitwise_xor.reduce(mix(found + _ODD[15])) + np.uint64(n)]))[0]) if n else 0
                 known = int(np.isin(found, keys, assume_unique=True).sum()) if len(keys) else 0
                 first = _first(found, n - -(-percent * n // 100) + 1, keys, counts) if n else found
-                rows.append((doc_id, n, node - (1 << 64) * (node >> 63), (n << 24) - known, first.tobytes()))
-            columns = list(zip(*rows)) or [()] * 5
+                rows.append((doc_id, n, node - (1 << 64) * (node >> 63), (n << 24) - known, first.tobytes(), _outline(found)))
+            columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    names = ["doc_id", "n", "node", "rank", "first"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    return docs.mapInArrow(describe, "doc_id long, n long, node long, rank long, first binary")
+    names = ["doc_id", "n", "node", "rank", "first", "outline"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+    return docs.mapInArrow(describe, "doc_id long, n long, node long, rank long, first binary, outline binary")
 
 
 def _stars(nodes: DataFrame, frequent: Broadcast, shards: int) -> DataFrame:
@@ -145,6 +160,21 @@ def _stars(nodes: DataFrame, frequent: Broadcast, shards: int) -> DataFrame:
     return rare.union(common).distinct()
 
 
+def _plausible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and outlines leave room for the needed intersection."""
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("n", "m", "a", "b")))
+            may = [_needed(n, m, percent) <= min(n, m) and _at_most(a, b) >= _needed(n, m, percent) for n, m, a, b in rows]
+            yield batch.select(["hub", "node"]).filter(pa.array(may, pa.bool_()))
+
+    sides = [outlines.select(F.col("node").alias(key), F.col("n").alias(n), F.col("outline").alias(o))
+             for key, n, o in (("hub", "n", "a"), ("node", "m", "b"))]
+    sized = pairs.join(sides[0], "hub").join(sides[1], "node")
+    return sized.select("hub", "node", "n", "m", "a", "b").mapInArrow(test, "hub long, node long")
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int, frequent: Broadcast, residue: bool) -> DataFrame:
     """Each pair (hub, node) with ``similar``, and with ``residue`` the node's first shingles that its hub lacks.
 
@@ -207,12 +237,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     nodes = written(_nodes(docs, size, percent, frequent), "jaccard")
     real = nodes.where("n > 0 AND doc_id IS NOT NULL")
     stars = written(_stars(real, frequent, length // SHARD + 1), "jaccard")
-    named = stars.select("node").union(stars.select("hub")).distinct()
-    heads = real.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(named, "node", "left_semi")
-
-    texts = written(docs.join(heads, "doc_id").select("node", "text"), "jaccard")
+    heads = written(real.join(real.groupBy("node").agg(F.min("doc_id").alias("doc_id")), ["node", "doc_id"], "left_semi")
+                    .select("node", "doc_id", "n", "outline"), "jaccard")
+    # around a hub with few nodes, all pairs are tried; their outlines rule out most without reading a text
+    groups = stars.groupBy("hub").agg(F.count("*").alias("nodes"))
+    few = stars.join(groups.where(F.col("nodes") <= FEW), "hub").select("hub", "node")
+    few = few.union(few.select("hub", F.col("hub").alias("node")).distinct())
+    pairs = (few.alias("l").join(few.alias("r"), "hub").where("l.node < r.node")
+             .select(F.col("l.node").alias("hub"), F.col("r.node").alias("node")).distinct())
+    pairs = written(_plausible(pairs, heads, percent), "jaccard")
+    stars = stars.join(groups.where(F.col("nodes") > FEW), "hub").select("hub", "node")
+    named = pairs.union(stars).select(F.explode(F.array("hub", "node")).alias("node")).distinct()
+    texts = written(docs.join(heads.join(named, "node").select("node", "doc_id"), "doc_id").select("node", "text"), "jaccard")
+    close = written(_compared(pairs, texts, size, percent, frequent, residue=False), "jaccard")
     compared = written(_compared(stars, texts, size, percent, frequent, residue=True), "jaccard")
-    links = compared.where("similar").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    links = close.union(compared).where("similar").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     # what the hubs left open: two nodes with the same hub that share a shingle the hub lacks
     groups = connected_components(links)
     open_rows = (compared.where(F.size("rest") > 0).join(groups, "node", "left")
@@ -222,7 +261,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     left, right = open_rows.alias("l"), open_rows.alias("r")
     pairs = (left.join(right, ["hub", "token"]).where("l.node < r.node AND l.root <> r.root")
              .select(F.col("l.node").alias("hub"), F.col("r.node").alias("node")).distinct())
-    more = _compared(written(pairs, "jaccard"), texts, size, percent, frequent, residue=False).where("similar")
+    more = _compared(written(_plausible(pairs, heads, percent), "jaccard"), texts, size, percent, frequent, residue=False).where("similar")
     groups = connected_components(links.union(more.select("hub", "node")))
     label = (real.select("node", "doc_id").join(groups, "node", "left").groupBy(F.coalesce("root", "node").alias("root"))
              .agg(F.min("doc_id").alias("component_id")))
