@@ -5,9 +5,9 @@ the shingles are put in. Three orders are used: by frequency over all documents,
 up and down. The first finds candidates; a candidate pair is compared in full only if the other two agree.
 
 Equal sets are one node from the start. Nodes that share a shingle gather around one of them, the hub, the smallest
-set. Around small hubs all pairs are tried. Around large ones all nodes are compared with the hub only. A similar pair that is not tied together by the hub must share
-shingles that the hub lacks, so a second index over just those finds it. A group of thousands of near copies thus
-costs about one comparison for each, and no link that joins two groups is lost.
+set. Around small hubs all pairs are tried, most of which their outlines rule out. Around large ones every node is
+first compared with the hub; what is still apart then is compared in blocks, and only links that join two groups
+leave a block. A group of thousands of near copies is thus never written out as pairs, and no link is lost.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from tablework.llm.components import connected_components
 FREQUENT = 100_000
 #: Nodes around a hub up to which all pairs are tried.
 FEW = 12
+#: Shingles in a block of nodes that are compared with one another.
+BLOCK = 250_000
 #: Characters of text behind one shard of an index.
 SHARD = 24_000_000
 _ODD = np.random.default_rng(2).integers(1 << 62, size=16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -175,8 +177,8 @@ def _plausible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame
     return sized.select("hub", "node", "n", "m", "a", "b").mapInArrow(test, "hub long, node long")
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int, frequent: Broadcast, residue: bool) -> DataFrame:
-    """Each pair (hub, node) with ``similar``, and with ``residue`` the node's first shingles that its hub lacks.
+def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (hub, node) whose sets are similar enough.
 
     Nodes are sorted behind their hub, so a task holds one hub and reads the others past it. Hubs of very many
     nodes are compared in several places.
@@ -190,37 +192,62 @@ def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int, frequ
     rows = heads.union(members).repartition("hub", "part").sortWithinPartitions("hub", "part", "is_member")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = frequent.value
         head = np.zeros(0, np.uint64)
         for batch in batches:
-            out = []
-            for hub, node, is_member, text in zip(*(batch.column(c).to_pylist() for c in ("hub", "node", "is_member", "text"))):
+            keep = []
+            for is_member, text in zip(batch.column("is_member").to_pylist(), batch.column("text").to_pylist()):
                 own = shingles(text, size)
                 if not is_member:
                     head = own
-                    continue
-                n, m = len(own), len(head)
-                needed = _needed(n, m, percent)
-                first = [len(s) - needed + 1 for s in (own, head)]
-                may = min(first) > 0 and all(len(np.intersect1d(a, b, assume_unique=True)) for a, b in (
-                    (own[:first[0]], head[:first[1]]), (own[-first[0]:], head[-first[1]:])))
-                if not residue and not may:
-                    continue
-                shared = np.isin(own, head, assume_unique=True)
-                common = int(shared.sum())
-                similar = may and common >= needed
-                rest = own[~shared] if residue else own[:0]
-                beyond = max(1, _needed(n, max(m, -(-percent * n // 100)), percent) - common)
-                if len(rest) >= beyond:
-                    rest = _first(rest, len(rest) - beyond + 1, keys, counts)
-                else:
-                    rest = rest[:0]
-                out.append((hub, node, similar, rest.view(np.int64)))
-            columns = list(zip(*out)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                keep.append(is_member and _is_similar(own, head, percent))
+            yield batch.select(["hub", "node"]).filter(pa.array(keep, pa.bool_()))
+
+    return rows.mapInArrow(compare, "hub long, node long")
+
+
+def _is_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    needed = _needed(len(a), len(b), percent)
+    n, m = len(a) - needed + 1, len(b) - needed + 1
+    # the sets are sorted by hash: their first and last shingles are prefixes in two more global orders
+    return (min(n, m) > 0 and len(np.intersect1d(a[:n], b[:m], assume_unique=True)) > 0
+            and len(np.intersect1d(a[-n:], b[-m:], assume_unique=True)) > 0
+            and len(np.intersect1d(a, b, assume_unique=True)) >= needed)
 
-    names, types = ["hub", "node", "similar", "rest"], [pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
-    return rows.mapInArrow(compare, "hub long, node long, similar boolean, rest array<long>")
+
+def _bridges(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between nodes around one hub that are not yet in one group; ``members`` has hub, node, root, n.
+
+    The nodes are cut into blocks of bounded size, and each pair of blocks counts all its intersections as one
+    matrix product. One link for each two groups is returned, not every similar pair.
+    """
+    hubs = (members.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum("n").alias("all"))
+            .where("low <> high").select("hub", F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (members.join(hubs, "hub").select("hub", "node", "root", block.alias("block"), other.alias("other"))
+             .join(texts, "node").select("hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                                         "node", "root", "text"))
+
+    def link(rows: pa.Table) -> pa.Table:
+        node, root = (rows[c].to_numpy() for c in ("node", "root"))
+        sets = [shingles(t, size) for t in rows["text"].to_pylist()]
+        lengths = np.array([len(s) for s in sets])
+        _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(sets)), lengths)
+        shared = held[column] > 1
+        owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(column.max(initial=-1)) + 1, 2048):
+            here = (column >= start) & (column < start + 2048)
+            has = np.zeros((len(sets), 2048), np.float32)
+            has[owner[here], column[here] - start] = 1
+            common += has @ has.T
+        needed = -(-percent * (lengths[:, None] + lengths[None, :]) // (100 + percent))
+        a, b = np.nonzero((common >= needed) & (root[:, None] < root[None, :]))
+        _, one = np.unique(np.stack([root[a], root[b]]), axis=1, return_index=True)
+        return pa.table({"hub": node[a[one]], "node": node[b[one]]})
+
+    return dealt.groupBy("hub", "low", "high").applyInArrow(link, "hub long, node long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -249,20 +276,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     stars = stars.join(groups.where(F.col("nodes") > FEW), "hub").select("hub", "node")
     named = pairs.union(stars).select(F.explode(F.array("hub", "node")).alias("node")).distinct()
     texts = written(docs.join(heads.join(named, "node").select("node", "doc_id"), "doc_id").select("node", "text"), "jaccard")
-    close = written(_compared(pairs, texts, size, percent, frequent, residue=False), "jaccard")
-    compared = written(_compared(stars, texts, size, percent, frequent, residue=True), "jaccard")
-    links = close.union(compared).where("similar").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    # what the hubs left open: two nodes with the same hub that share a shingle the hub lacks
-    groups = connected_components(links)
-    open_rows = (compared.where(F.size("rest") > 0).join(groups, "node", "left")
-                 .select("hub", "node", F.coalesce("root", "node").alias("root"), F.explode("rest").alias("token")))
-    mixed = open_rows.groupBy("hub", "token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_rows = open_rows.join(mixed.select("hub", "token"), ["hub", "token"])
-    left, right = open_rows.alias("l"), open_rows.alias("r")
-    pairs = (left.join(right, ["hub", "token"]).where("l.node < r.node AND l.root <> r.root")
-             .select(F.col("l.node").alias("hub"), F.col("r.node").alias("node")).distinct())
-    more = _compared(written(_plausible(pairs, heads, percent), "jaccard"), texts, size, percent, frequent, residue=False).where("similar")
-    groups = connected_components(links.union(more.select("hub", "node")))
+    close = written(_similar(pairs, texts, size, percent).union(_similar(stars, texts, size, percent)), "jaccard")
+    groups = connected_components(close.select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    members = (stars.join(groups, "node", "left").join(heads.select("node", "n"), "node")
+               .select("hub", "node", F.coalesce("root", "node").alias("root"), "n"))
+    links = close.union(_bridges(members, texts, size, percent))
+    groups = connected_components(links.select(F.col("hub").alias("a"), F.col("node").alias("b")))
     label = (real.select("node", "doc_id").join(groups, "node", "left").groupBy(F.coalesce("root", "node").alias("root"))
              .agg(F.min("doc_id").alias("component_id")))
     by_node = (real.select("node").distinct().join(groups, "node", "left")
