@@ -104,7 +104,7 @@ def _nodes(docs: DataFrame, size: int, percent: int, frequent: Broadcast) -> Dat
                 found = shingles(text, size)
                 n = len(found)
                 node = int(mix(np.array([np.bitwise_xor.reduce(mix(found + _ODD[15])) + np.uint64(n)]))[0]) if n else 0
-                known = int(np.isin(found, keys, assume_unique=True).sum()) if len(keys) else 0
+                known = int((keys[np.minimum(np.searchsorted(keys, found), len(keys) - 1)] == found).sum()) if len(keys) else 0
                 first = _first(found, n - -(-percent * n // 100) + 1, keys, counts) if n else found
                 rows.append((doc_id, n, node - (1 << 64) * (node >> 63), (n << 24) - known, first.tobytes(), _outline(found)))
             columns = list(zip(*rows)) or [()] * 6
