@@ -1,49 +1,34 @@
-"""Club spend reports on a hand-built club of ten players and ten sessions."""
+"""Club spend reports on a club small enough to add up by hand. All rows are made up for the test."""
 
 from __future__ import annotations
 
-import datetime as dt
+import pytest
 
 from tablework.operators import club
 
 
-def _club(spark):
-    names = ["cyber_knight", "shadow", "alexxx", "hakkaine", "wolf_alpha",
-             "eri_nct", "yu__xi", "aerila_queen", "glittcchh", "phoenix"]
-    players = spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "player_id long, profile_name string")
-    zones = spark.createDataFrame([(1, "zone A", 150), (2, "zone B", 200), (3, "zone C", 200),
-                                   (4, "zone D", 250), (5, "zone E", 300)], "zone_id long, zone_name string, price int")
-    computers = spark.createDataFrame([(c, f"cpu{c}", (c + 1) // 2) for c in range(1, 11)],
-                                      "computer_id long, cpu string, zone_id long")
-    hours = [2, 1, 3, 2, 4, 3, 2, 4, 3, 1]
-    sessions = spark.createDataFrame([(i, i, 11 - i, hours[i - 1], dt.date(2026, 6, 14)) for i in range(1, 11)],
-                                     "session_id long, player_id long, computer_id long, duration_hours int, started_at date")
-    genres = ["action", "sandbox", "action", "action", "simulation", "survival", "shooter", "MOBA", "MOBA", "survival"]
-    games = spark.createDataFrame([(i, f"game{i}", g) for i, g in enumerate(genres, 1)],
-                                  "session_id long, game_name string, genre string")
-    return dict(players=players, sessions=sessions, computers=computers, zones=zones, games=games)
-
-
-def test_genre_spend_golden(spark):
-    rows = club.genre_spend(**_club(spark), genres=("action", "MOBA", "survival")).collect()
-    assert [tuple(r) for r in rows] == [
-        ("aerila_queen", "MOBA", 800), ("alexxx", "action", 750), ("cyber_knight", "action", 600),
-        ("eri_nct", "survival", 600), ("hakkaine", "action", 500), ("glittcchh", "MOBA", 450),
-        ("phoenix", "survival", 150)]
-
-
-def test_session_price_repeats_per_game_and_namesakes_merge(spark):
-    t = _club(spark)
-    players = spark.createDataFrame([(1, "same"), (2, "same")], "player_id long, profile_name string")
-    sessions = spark.createDataFrame([(1, 1, 1, 2), (2, 2, 1, 1), (3, 1, 1, 5)],
-                                     "session_id long, player_id long, computer_id long, duration_hours int")
-    zones = spark.createDataFrame([(1, "z", 100)], "zone_id long, zone_name string, price int")
-    computers = spark.createDataFrame([(1, "c", 1)], "computer_id long, cpu string, zone_id long")
-    # session 1 has two action games (2h x 100 counted twice), session 3 has no game
-    games = spark.createDataFrame([(1, "a", "action"), (1, "b", "action"), (2, "c", "action"), (99, "d", "action")],
-                                  "session_id long, game_name string, genre string")
-    rows = club.genre_spend(players, sessions, computers, zones, games, genres=("action",)).collect()
-    assert [tuple(r) for r in rows] == [("same", "action", 500)]
-    detail = club.session_spend(players, sessions, computers, zones, games)
-    assert detail.count() == 3
-    assert t["players"].count() == 10
+@pytest.fixture
+def tables(spark):
+    """Two namesakes and a third player; the lounge costs 7 an hour, the hall 10."""
+    return dict(
+        players=spark.createDataFrame([(1, "Ida"), (2, "Ida"), (3, "Otto")], "player_id long, profile_name string"),
+        zones=spark.createDataFrame([(1, "lounge", 7), (2, "hall", 10)], "zone_id long, zone_name string, price int"),
+        computers=spark.createDataFrame([(1, "c1", 1), (2, "c2", 2), (3, "c3", None)], "computer_id long, cpu string, zone_id long"),
+        # session 13 has no game, 14 no known player, 15 a computer without a zone
+        sessions=spark.createDataFrame([(10, 1, 1, 2), (11, 2, 2, 1), (12, 3, 2, 3), (13, 3, 1, 9), (14, 8, 1, 1), (15, 1, 3, 1)],
+                                       "session_id long, player_id long, computer_id long, duration_hours int"),
+        games=spark.createDataFrame([(10, "Boats", "race"), (10, "Karts", "race"), (11, "Boats", "race"), (12, "Maze", "puzzle"),
+                                     (12, "Boats", "race"), (12, "Farm", "idle"), (14, "Maze", "puzzle"), (15, "Maze", "puzzle"),
+                                     (99, "Maze", "puzzle")], "session_id long, game_name string, genre string"))
+
+
+def test_genre_spend(tables):
+    rows = [tuple(r) for r in club.genre_spend(**tables, genres=("race", "puzzle")).collect()]
+    # Ida: 2 h x 7 for two games, and 1 h x 10 of the namesake; Otto: 3 h x 10 in each genre, ordered by genre
+    assert rows == [("Ida", "race", 38), ("Otto", "puzzle", 30), ("Otto", "race", 30)]
+
+
+def test_session_spend(tables):
+    rows = {(r["profile_name"], r["game_name"], r["zone_name"], r["total_spent"]) for r in club.session_spend(**tables).collect()}
+    assert rows == {("Ida", "Boats", "lounge", 14), ("Ida", "Karts", "lounge", 14), ("Ida", "Boats", "hall", 10),
+                    ("Otto", "Maze", "hall", 30), ("Otto", "Boats", "hall", 30), ("Otto", "Farm", "hall", 30)}

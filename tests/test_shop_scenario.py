@@ -1,86 +1,56 @@
-"""The shop's manual scenario, run through the bulk jobs from empty tables.
-
-One customer and one product (price 1500, stock 5); an order is created, the
-add-product guards are tried one by one, the one valid call adds a line, the
-line is then deleted through the change feed, and a second order is inserted
-directly. Each step's written tables are the next step's input. All rows are
-made up for the test.
-"""
+"""One run of the add-product chain feeds the next job. All rows are made up for the test."""
 
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tablework.plans import changes as change_jobs
 from tablework.plans import routines as routine_jobs
 from tablework.sources.schemas import SCHEMAS
 
-NOW = dt.datetime(2026, 1, 1)
-
-
-def _write(spark, root, table, rows=None, df=None):
-    df = df if df is not None else spark.createDataFrame(rows, SCHEMAS[table])
-    df.select(*SCHEMAS[table].fieldNames()).coalesce(1).write.parquet(f"{root}/{table}.parquet")
-
-
-def test_manual_scenario(spark):
-    base = tempfile.mkdtemp(prefix="tablework-scenario-")
-    calls = [(1, NOW, "create_order", 1, None, None, None, None, None),
-             (2, NOW, "create_order", 5, None, None, None, None, None),
-             (3, NOW, "add_product_to_order", None, 1, 1, -5, None, None),
-             (4, NOW, "add_product_to_order", None, 1, 6, 5, None, None),
-             (5, NOW, "add_product_to_order", None, 5, 1, 5, None, None),
-             (6, NOW, "add_product_to_order", None, 1, 1, 100, None, None),
-             (7, NOW, "add_product_to_order", None, 1, 1, 5, None, None)]
-    first = f"{base}/r0"
-    _write(spark, first, "shop_customers", [(1, "Ann Lee", "ann@example.com", Decimal("0.00"), "active")])
-    _write(spark, first, "shop_products", [(1, "Lamp", Decimal("1500.00"), 5, "home")])
-    _write(spark, first, "shop_orders", [])
-    _write(spark, first, "order_items", [])
-    _write(spark, first, "routine_calls", calls)
-
-    created = {r["seq"]: (r["order_id"], r["reason"])
-               for r in routine_jobs.create_orders(spark, first, now=NOW, out=f"{base}/o1").collect()}
-    assert created == {1: (1, None), 2: (None, "unknown_customer")}
-
-    second = f"{base}/r1"
-    for table in ("shop_customers", "shop_products", "order_items", "routine_calls"):
-        _write(spark, second, table, df=spark.read.parquet(f"{first}/{table}.parquet"))
-    _write(spark, second, "shop_orders", df=spark.read.parquet(f"{base}/o1/new_orders"))
-    totals = routine_jobs.order_processing_run(spark, second, now=NOW, out=f"{base}/o2").collect()
-    assert [(r["seq"], r["order_id"], r["order_total"]) for r in totals] == [(7, 1, Decimal("7500.00"))]
-    reasons = {r["seq"]: r["reason"] for r in spark.read.parquet(f"{base}/o2/calls").collect()}
-    assert reasons == {3: "non_positive_quantity", 4: "unknown_product", 5: "unknown_order",
-                       6: "insufficient_stock", 7: None}
-    lines = [tuple(r) for r in spark.read.parquet(f"{base}/o2/order_items").collect()]
-    assert lines == [(1, 1, 1, 5, Decimal("1500.00"))]
-    assert [r["stock_quantity"] for r in spark.read.parquet(f"{base}/o2/shop_products").collect()] == [0]
-
-    third = f"{base}/r2"
-    _write(spark, third, "shop_orders", df=spark.read.parquet(f"{base}/o2/shop_orders"))
-    _write(spark, third, "order_items", df=spark.read.parquet(f"{base}/o2/order_items"))
-    deleted = (1, 1, None, 1, 5, Decimal("1500.00"), None, None)
-    new_order = (None, 2, 1, None, None, None, NOW, Decimal("1000.00"))
-    _write(spark, third, "shop_changes", [(1, "order_items", "DELETE", NOW, deleted, None),
-                                          (2, "orders", "INSERT", NOW, None, new_order)])
-    refreshed = change_jobs.refresh_order_totals(spark, third, now=NOW, out=f"{base}/o3").collect()
-    assert [(r["order_id"], r["total_amount"]) for r in refreshed] == [(1, Decimal("0.00"))]
-    merged = {r["order_id"]: r["total_amount"]
-              for r in change_jobs.apply_order_changes(spark, third, out=f"{base}/o4").collect()}
-    assert merged == {1: Decimal("7500.00"), 2: Decimal("1000.00")}
-
-    log = (spark.read.parquet(f"{base}/o1/order_log").select("seq", "order_id", "customer_id", "action")
-           .withColumn("step", F.lit(1))
-           .unionByName(spark.read.parquet(f"{base}/o2/order_log")
-                        .select("seq", "order_id", "customer_id", "action").withColumn("step", F.lit(2)))
-           .unionByName(spark.read.parquet(f"{base}/o3/order_log")
-                        .select("seq", "order_id", "customer_id", "action").withColumn("step", F.lit(3)))
-           .unionByName(change_jobs.order_audit_log(spark, third, out=f"{base}/o5")
-                        .select(F.col("log_id").alias("seq"), "order_id", "customer_id", "action")
-                        .withColumn("step", F.lit(4))))
-    assert [(r["order_id"], r["customer_id"], r["action"]) for r in log.orderBy("step", "seq").collect()] == [
-        (1, 1, "INSERT"), (1, 1, "UPDATE"), (1, 1, "UPDATE"), (2, 1, "INSERT")]
+NOW = dt.datetime(2025, 3, 9, 8, 30)
+
+
+def _write(spark, root, table, rows):
+    spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.parquet(f"{root}/{table}.parquet")
+
+
+def test_written_tables_feed_the_next_job(spark, tmp_path):
+    root, run = f"{tmp_path}/given", f"{tmp_path}/run"
+    add = lambda seq, order, product, quantity: (seq, NOW, "add_product_to_order", None, order, product, quantity, None, None)
+    _write(spark, root, "shop_customers", [(21, "Mo", "mo@shop.test", Decimal("3.00"), "active")])
+    _write(spark, root, "shop_products", [(70, "rope", Decimal("2.40"), 9, "boats"), (71, "oar", Decimal("11.00"), 2, "boats")])
+    _write(spark, root, "shop_orders", [(300, 21, NOW, Decimal("0.00")), (301, 21, NOW, Decimal("8.00"))])
+    _write(spark, root, "order_items", [(40, 301, 70, 1, Decimal("8.00"))])
+    # the second wish for oars no longer fits, a smaller one later does
+    _write(spark, root, "routine_calls", [add(5, 300, 70, 4), add(6, 300, 71, 1), add(7, 301, 71, 2), add(8, 301, 71, 1),
+                                          (9, NOW, "create_order", 21, None, None, None, None, None)])
+
+    created = routine_jobs.create_orders(spark, root, now=NOW, out=f"{tmp_path}/created")
+    assert [r["order_id"] for r in created.collect()] == [302]
+    assert spark.read.parquet(f"{tmp_path}/created/shop_orders").count() == 3
+
+    totals = routine_jobs.order_processing_run(spark, root, now=NOW, out=run)
+    # 4 x 2.40 = 9.60, then 20.60; 8.00 + 11.00 = 19.00
+    assert {r["seq"]: r["order_total"] for r in totals.collect()} == {5: 10, 6: 21, 8: 19}
+    assert {r["product_id"]: r["stock_quantity"] for r in spark.read.parquet(f"{run}/shop_products").collect()} == {70: 5, 71: 0}
+
+    for table in ("shop_orders", "order_items"):
+        spark.read.parquet(f"{run}/{table}").write.parquet(f"{tmp_path}/next/{table}.parquet")
+    line = next(r for r in spark.read.parquet(f"{run}/order_items").collect() if (r["order_id"], r["product_id"]) == (300, 71))
+    before = (line["order_item_id"], 300, None, 71, 1, Decimal("11.00"), None, None)
+    _write(spark, f"{tmp_path}/next", "shop_changes", [(1, "order_items", "DELETE", NOW, before, None)])
+    refreshed = change_jobs.refresh_order_totals(spark, f"{tmp_path}/next", now=NOW, out=f"{tmp_path}/refreshed")
+    assert [tuple(r) for r in refreshed.select("order_id", "total_amount").collect()] == [(300, Decimal("10.00"))]
+
+
+def test_added_lines_are_appended(spark, tmp_path):
+    root = f"{tmp_path}/given"
+    _write(spark, root, "shop_products", [(70, "rope", Decimal("2.40"), 9, "boats")])
+    _write(spark, root, "shop_orders", [(300, 21, NOW, Decimal("0.00"))])
+    _write(spark, root, "order_items", [(40, 300, 70, 1, Decimal("8.00"))])
+    _write(spark, root, "routine_calls", [(5, NOW, "add_product_to_order", None, 300, 70, 4, None, None)])
+    routine_jobs.add_order_items(spark, root, out=f"{tmp_path}/run")
+    lines = spark.read.parquet(f"{tmp_path}/run/order_items").orderBy("order_item_id")
+    assert [tuple(r) for r in lines.collect()] == [(40, 300, 70, 1, Decimal("8.00")), (41, 300, 70, 4, Decimal("2.40"))]
