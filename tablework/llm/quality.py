@@ -1,14 +1,13 @@
 """Supervised text quality: averaged word and character n-gram vectors under a softmax.
 
-A document's features are its words, the character n-grams inside each word, and its word pairs, all hashed to
-``BUCKETS`` rows of one learned table. The average of those rows goes through a linear layer and a softmax.
+A document's features are its words, its word pairs, and its character pairs and triples, all hashed to ``BUCKETS``
+rows of one learned table. The average of those rows goes through a linear layer and a softmax.
 Training is plain stochastic gradient descent in numpy on a bounded sample of labelled documents. Because
 everything after the average is linear, a trained model folds into one number per bucket, which scoring adds up.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,47 +16,46 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablework.llm.common import word_hashes
+
 BUCKETS, DIMENSIONS = 1 << 17, 12
-#: Distinct words whose features one Python worker remembers.
-CACHED_WORDS = 200_000
-_PAIR = np.uint64(0x9E3779B97F4A7C15)
+#: Characters whose features are held at once.
+SLICE = 1 << 20
 #: The bucket of every pair of equal words: running repetition means the same whatever the word.
 _TWICE = 1
 
 
-def word_features(word: str) -> np.ndarray:
-    """Buckets of a word and of its character n-grams of 2 and 3 characters; the first is the word's own."""
-    marked = f"<{word[:40]}>"
-    grams = [word, *(marked[i:i + n] for n in (2, 3) for i in range(len(marked) - n + 1))]
-    return np.array([zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams], dtype=np.int64)
-
-
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """Buckets of neighbouring words, from the buckets of the words."""
-    left, right = words[:-1], words[1:]
-    mixed = (((left.astype(np.uint64) << np.uint64(20)) + right.astype(np.uint64)) * _PAIR) >> np.uint64(47)
-    return np.where(left == right, _TWICE, mixed.astype(np.int64) % BUCKETS)
+def _bucket(*parts: np.ndarray) -> np.ndarray:
+    """One bucket for each position, hashed from the numbers that stand there in all ``parts``."""
+    mixed = np.full(len(parts[0]), len(parts), np.uint64)
+    for part in parts:
+        mixed = (mixed ^ part) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return (mixed % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets of a text and how often each occurs."""
-    known: dict[str, np.ndarray] = {}
-    found = [known.get(w) if w in known else known.setdefault(w, word_features(w)) for w in text.split()]
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0)
-    own = np.array([f[0] for f in found])
-    return np.unique(np.concatenate([*found, _pairs(own)]), return_counts=True)
+def features(text: str) -> np.ndarray:
+    """The buckets of a text's words, neighbouring words, and 2 and 3 neighbouring characters, repeats included."""
+    words = word_hashes(text.encode("utf-8", "surrogatepass"))
+    if not len(words):
+        return np.zeros(0, np.int64)
+    marks = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    pairs = np.where(words[:-1] == words[1:], _TWICE, _bucket(words[:-1], words[1:]))
+    return np.concatenate([_bucket(words), pairs, _bucket(marks[:-1], marks[1:]), _bucket(marks[:-2], marks[1:-1], marks[2:])])
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 6, rate: float = 0.5, seed: int = 7) -> np.ndarray:
+def train(texts: list[str], labels: list[int], least_steps: int = 12_000, rate: float = 0.5, seed: int = 7) -> np.ndarray:
     """Fit the model and return its folded form: one number per bucket, then the bias.
 
+    Every text is seen three times, and more often if that is fewer than ``least_steps`` steps.
+
     The average of a document's numbers plus the bias is its log odds of label 1.
     """
     rng = np.random.default_rng(seed)
     table = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS))
     layer, bias = np.zeros((DIMENSIONS, 2)), np.zeros(2)
-    rows = [features(t) for t in texts]
+    rows = [np.unique(features(t), return_counts=True) for t in texts]
+    epochs = max(3, -(-least_steps // len(rows)))
     steps, done = epochs * len(rows), 0
     for _ in range(epochs):
         for i in rng.permutation(len(rows)):
@@ -78,33 +76,17 @@ def train(texts: list[str], labels: list[int], epochs: int = 6, rate: float = 0.
     return np.append(table @ (layer[:, 1] - layer[:, 0]), bias[1] - bias[0])
 
 
-class _Words(dict):
-    """A word's own bucket, the sum of its features' numbers and how many they are."""
-
-    def __init__(self, model: np.ndarray):
-        self.model = model
-
-    def __missing__(self, word: str) -> tuple[int, float, int]:
-        found = word_features(word)
-        self[word] = entry = (int(found[0]), float(self.model[found].sum()), len(found))
-        return entry
-
-
 def scorer(model: np.ndarray) -> Callable[[Column], Column]:
     """A column function: the probability that a text has label 1. Null and empty texts get the model's bias."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = _Words(model)
-
         def log_odds(text: str | None) -> float:
-            if not (split := (text or "").split()):
-                return model[-1]
-            if len(words) > CACHED_WORDS:
-                words.clear()
-            own, sums, counts = zip(*[words[w] for w in split])
-            pairs = _pairs(np.array(own))
-            return (sum(sums) + model[pairs].sum()) / (sum(counts) + len(pairs)) + model[-1]
+            total, n = 0.0, 0
+            for start in range(0, len(text or ""), SLICE):
+                found = features(text[start:start + SLICE])
+                total, n = total + model[found].sum(), n + len(found)
+            return total / max(n, 1) + model[-1]
 
         for batch in batches:
             yield pd.Series(1 / (1 + np.exp(-np.array([log_odds(t) for t in batch], dtype=float))))
@@ -112,7 +94,7 @@ def scorer(model: np.ndarray) -> Callable[[Column], Column]:
     return score
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", sample: int = 6000) -> np.ndarray:
+def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", sample: int = 4000) -> np.ndarray:
     """Train on at most ``sample`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``label_col`` (0 or 1; other values and nulls are left out). The sample is
