@@ -19,11 +19,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop lines that an earlier document holds. Documents left without any text go; ``n_chars`` follows the text."""
-    kept = line_dedup.dedup_lines(docs).where(F.trim("text") != "").select(
-        "doc_id", F.col("text").alias("kept_text"), (F.col("n_dropped") > 0).alias("is_cut"))
-    rest = docs.drop("text", "n_chars").join(kept, "doc_id")
-    return rest.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(docs.columns)
+    """Drop lines that an earlier document holds. Documents left without any text go; ``n_chars`` follows the text.
+
+    Repeated rows stay repeated, and rows without an id keep their text.
+    """
+    kept = line_dedup.dedup_lines(docs).where(F.trim("text") != "").dropDuplicates(["doc_id", "text_hash"]).select(
+        F.struct("text", F.length("text").cast("long").alias("n_chars")).alias("_kept"), F.col("doc_id").alias("_id"), "text_hash")
+    joined = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == kept["text_hash"]))
+    return joined.select(*(F.col(f"_kept.{c}") if c in ("text", "n_chars") else docs[c] for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

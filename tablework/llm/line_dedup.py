@@ -77,13 +77,13 @@ def dedup_lines(docs: DataFrame, least: int = 10) -> DataFrame:
 
     A line's key is the line without white space at its ends and with A-Z lower-cased; keys below ``least``
     characters never count. Lines end at \\n. Returns per row of ``docs``: doc_id, n_lines, n_dropped, text (the
-    lines that stay). A null text counts as one empty line. Rows with a null id keep all their lines and claim
+    lines that stay), text_hash (xxhash64 of the whole text, to tell rows with the same id apart). A null text counts as one empty line. Rows with a null id keep all their lines and claim
     none; repeated ids are one document.
     """
     docs = text_rows(docs)
     size = docs.agg(F.sum(F.length("text")).alias("n")).first()["n"] or 0
     chunks = size // CHUNK + 1
-    docs = docs.withColumn("chunk", F.pmod(F.coalesce(F.xxhash64("doc_id"), F.xxhash64("text")), F.lit(chunks)).cast("int"))
+    docs = docs.withColumn("text_hash", F.xxhash64("text")).withColumn("chunk", F.pmod(F.coalesce(F.xxhash64("doc_id"), F.xxhash64("text")), F.lit(chunks)).cast("int"))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +98,7 @@ def dedup_lines(docs: DataFrame, least: int = 10) -> DataFrame:
                                               pa.array(first, pa.int64()), pa.array(last, pa.int64())],
                                              ["hash", "chunk", "first", "last"])
 
-    asked = (docs.mapInArrow(hashes, "hash long, chunk int, first long, last long")
+    asked = (docs.select("doc_id", "text", "chunk").mapInArrow(hashes, "hash long, chunk int, first long, last long")
              .groupBy("hash", "chunk").agg(F.min("first").alias("first"), F.max("last").alias("last")))
     shards = size // (100 * SHARD) + 1
 
@@ -122,13 +122,13 @@ def dedup_lines(docs: DataFrame, least: int = 10) -> DataFrame:
     def keep(texts: pa.Table, repeated: pa.Table) -> pa.Table:
         owner = dict(zip(repeated["hash"].to_numpy().view(np.uint64).tolist(), repeated["owner"].to_pylist()))
         rows = []
-        for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"].to_pylist()):
+        for doc_id, text, text_hash in zip(*(texts[c].to_pylist() for c in ("doc_id", "text", "text_hash"))):
             lines, keys = _line_keys(text, least)
             kept = lines if doc_id is None else [line for line, h in zip(lines, keys) if owner.get(h, doc_id) == doc_id]
-            rows.append((doc_id, len(lines), len(lines) - len(kept), b"\n".join(kept).decode("utf-8", "surrogatepass")))
-        columns = list(zip(*rows)) or [()] * 4
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()))],
-                        ["doc_id", "n_lines", "n_dropped", "text"])
+            rows.append((doc_id, len(lines), len(lines) - len(kept), b"\n".join(kept).decode("utf-8", "surrogatepass"), text_hash))
+        columns = list(zip(*rows)) or [()] * 5
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (*[pa.int64()] * 3, pa.string(), pa.int64()))],
+                        ["doc_id", "n_lines", "n_dropped", "text", "text_hash"])
 
     return docs.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
-        keep, "doc_id long, n_lines long, n_dropped long, text string")
+        keep, "doc_id long, n_lines long, n_dropped long, text string, text_hash long")
