@@ -159,15 +159,15 @@ def order_audit_entries(feed: DataFrame) -> DataFrame:
                        F.col("op").alias("action"), F.col("changed_at").alias("log_date"))
 
 
-def order_audit_log(order_changes: DataFrame) -> DataFrame:
-    """The audit log of order changes with ``log_id`` = 1-based rank by seq.
+def order_audit_log(order_changes: DataFrame, after: int = 0) -> DataFrame:
+    """The audit log of order changes with ``log_id`` = ``after`` + 1-based rank by seq.
 
     Changes with a malformed op are not logged; a null key is logged as it is.
     """
     feed = (order_changes.filter((F.col("table_name") == "orders") & F.col("op").isin(list(VALID_OPS)))
             .dropDuplicates(["seq"]))
     entries = order_audit_entries(feed)
-    return number_rows(entries, ["seq"], "log_id").select("log_id", "order_id", "customer_id", "action", "log_date")
+    return number_rows(entries, ["seq"], "log_id", after).select("log_id", "order_id", "customer_id", "action", "log_date")
 
 
 def insert_batch_violations(batch: DataFrame, items: DataFrame, orders: DataFrame,

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.functions.keys import high_water_mark
 from tablework.operators import changes as ch
 from tablework.plans.defaults import AS_OF
 from tablework.session import new_run_dir
@@ -64,9 +66,16 @@ def refresh_order_totals_both(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_audit_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The order audit log built from the order change feed, appended to the log table."""
+    """The order audit log built from the order change feed, appended to the log table.
+
+    New rows are numbered above the highest ``log_id`` that the log holds.
+    """
     out = out or new_run_dir(spark, "order_log")
-    log = ch.order_audit_log(read_table(spark, root, "shop_changes"))
+    try:
+        after = high_water_mark(spark.read.parquet(f"{out}/order_log"), "log_id")
+    except AnalysisException:  # no log yet
+        after = 0
+    log = ch.order_audit_log(read_table(spark, root, "shop_changes"), after)
     log.write.mode("append").parquet(f"{out}/order_log")
     return spark.read.parquet(f"{out}/order_log")
 

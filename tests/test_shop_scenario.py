@@ -54,3 +54,12 @@ def test_added_lines_are_appended(spark, tmp_path):
     routine_jobs.add_order_items(spark, root, out=f"{tmp_path}/run")
     lines = spark.read.parquet(f"{tmp_path}/run/order_items").orderBy("order_item_id")
     assert [tuple(r) for r in lines.collect()] == [(40, 300, 70, 1, Decimal("8.00")), (41, 300, 70, 4, Decimal("2.40"))]
+
+
+def test_second_append_to_the_audit_log_keeps_ids_unique(spark, tmp_path):
+    root = f"{tmp_path}/given"
+    image = lambda order: (None, order, 21, None, None, None, NOW, Decimal("0.00"))
+    _write(spark, root, "shop_changes", [(s, "orders", "INSERT", NOW, None, image(300 + s)) for s in (4, 7)])
+    for _ in range(2):
+        log = change_jobs.order_audit_log(spark, root, out=f"{tmp_path}/log")
+    assert sorted((r["log_id"], r["order_id"]) for r in log.collect()) == [(1, 304), (2, 307), (3, 304), (4, 307)]
