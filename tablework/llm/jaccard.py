@@ -5,9 +5,10 @@ the shingles are put in. Three orders are used: by frequency over all documents,
 up and down. The first finds candidates; a candidate pair is compared in full only if the other two agree.
 
 Equal sets are one node from the start. Nodes that share a shingle gather around one of them, the hub, the smallest
-set. Around small hubs all pairs are tried, most of which their outlines rule out. Around large ones every node is
-first compared with the hub; what is still apart then is compared in blocks, and only links that join two groups
-leave a block. A group of thousands of near copies is thus never written out as pairs, and no link is lost.
+set. Outlines, small histograms of each set, then rule out most pairs around a hub without reading a text. Where few
+nodes are left, they are compared pair by pair. Where many are left, every node is first compared with one of them;
+what is still apart then is compared in blocks, and only links that join two groups leave a block. A group of
+thousands of near copies is thus never written out as pairs, and no link is lost.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from pyspark import Broadcast
@@ -27,8 +27,10 @@ from tablework.llm.components import connected_components
 
 #: Shingles whose frequency orders them; all others count as rare, in hash order. Any order gives the same result.
 FREQUENT = 100_000
-#: Nodes around a hub up to which all pairs are tried.
+#: Nodes left around a hub up to which all likely pairs are compared.
 FEW = 12
+#: Nodes around a hub up to which their outlines are compared first.
+MANY = 1000
 #: Shingles in a block of nodes that are compared with one another.
 BLOCK = 250_000
 #: Characters of text behind one shard of an index.
@@ -54,16 +56,34 @@ def _needed(size: int, other: int, percent: int) -> int:
 
 
 def _outline(found: np.ndarray) -> bytes:
-    """How many shingles fall into each of about half as many hash ranges: an upper bound for intersections."""
-    places = 1 << max(6, (len(found) // 2).bit_length())
+    """How many shingles fall into each of about half as many hash ranges, 4096 at most."""
+    places = 1 << min(12, max(6, (len(found) // 2).bit_length()))
     counts = np.bincount((found >> np.uint64(40)).astype(np.int64) % places, minlength=places)
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def _at_most(a: bytes, b: bytes) -> int:
-    """No two sets with these outlines have more shingles in common."""
-    x, y = sorted((np.frombuffer(o, np.uint8).astype(np.int64) for o in (a, b)), key=len)
-    return int(np.minimum(x, y.reshape(-1, len(x)).sum(0)).sum()) if max(x.max(), y.max()) < 255 else 1 << 62
+def _likely(sizes: np.ndarray, outlines: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs whose outlines leave room for the needed intersection.
+
+    Two sets have at most the sum of the smaller counts in common. A count of 255 may stand for more, so sets with one
+    are never ruled out by it.
+    """
+    places = np.array([len(o) for o in outlines])
+    left, right = [], []
+    for width in np.unique(places):
+        own = np.flatnonzero(places == width)
+        both = np.concatenate([own, np.flatnonzero(places > width)])
+        if len(both) < 2:
+            continue
+        counts = np.stack([np.frombuffer(outlines[i], np.uint8).reshape(-1, width).sum(0, dtype=np.int32) for i in both])
+        counts[[b"\xff" in outlines[i] for i in both]] = 1 << 30
+        for at, i in enumerate(own):
+            others = both[at + 1:]
+            common = np.minimum(counts[at], counts[at + 1:]).sum(1, dtype=np.int64)
+            fit = others[common * (100 + percent) >= percent * (sizes[i] + sizes[others])]
+            left.append(np.full(len(fit), i))
+            right.append(fit)
+    return tuple(np.concatenate(side) if side else np.zeros(0, np.int64) for side in (left, right))
 
 
 def _first(found: np.ndarray, n: int, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -100,19 +120,20 @@ def _nodes(docs: DataFrame, size: int, percent: int, frequent: Broadcast) -> Dat
         keys, counts = frequent.value
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_id, text, text_hash in zip(*(c.to_pylist() for c in batch.columns)):
                 found = shingles(text, size)
                 n = len(found)
                 node = int(mix(np.array([np.bitwise_xor.reduce(mix(found + _ODD[15])) + np.uint64(n)]))[0]) if n else 0
                 known = int((keys[np.minimum(np.searchsorted(keys, found), len(keys) - 1)] == found).sum()) if len(keys) else 0
                 first = _first(found, n - -(-percent * n // 100) + 1, keys, counts) if n else found
-                rows.append((doc_id, n, node - (1 << 64) * (node >> 63), (n << 24) - known, first.tobytes(), _outline(found)))
-            columns = list(zip(*rows)) or [()] * 6
+                rows.append((doc_id, text_hash, n, node - (1 << 64) * (node >> 63), (n << 24) - known, first.tobytes(), _outline(found)))
+            columns = list(zip(*rows)) or [()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    names = ["doc_id", "n", "node", "rank", "first", "outline"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    return docs.mapInArrow(describe, "doc_id long, n long, node long, rank long, first binary, outline binary")
+    names = ["doc_id", "text_hash", "n", "node", "rank", "first", "outline"]
+    types = [*[pa.int64()] * 5, pa.binary(), pa.binary()]
+    return docs.select("doc_id", "text", "text_hash").mapInArrow(
+        describe, "doc_id long, text_hash long, n long, node long, rank long, first binary, outline binary")
 
 
 def _stars(nodes: DataFrame, frequent: Broadcast, shards: int) -> DataFrame:
@@ -162,19 +183,39 @@ def _stars(nodes: DataFrame, frequent: Broadcast, shards: int) -> DataFrame:
     return rare.union(common).distinct()
 
 
-def _plausible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sizes and outlines leave room for the needed intersection."""
+def _sifted(stars: DataFrame, heads: DataFrame, percent: int, shards: int) -> DataFrame:
+    """What is left to compare around each hub: hub, node, is_pair.
 
-    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("n", "m", "a", "b")))
-            may = [_needed(n, m, percent) <= min(n, m) and _at_most(a, b) >= _needed(n, m, percent) for n, m, a, b in rows]
-            yield batch.select(["hub", "node"]).filter(pa.array(may, pa.bool_()))
+    Where at most ``FEW`` nodes may be similar to another, every likely pair is a row of its own. Elsewhere the nodes
+    gather anew around the one with the most likely partners. Hubs of more than ``MANY`` nodes stay as they are.
+    """
 
-    sides = [outlines.select(F.col("node").alias(key), F.col("n").alias(n), F.col("outline").alias(o))
-             for key, n, o in (("hub", "n", "a"), ("node", "m", "b"))]
-    sized = pairs.join(sides[0], "hub").join(sides[1], "node")
-    return sized.select("hub", "node", "n", "m", "a", "b").mapInArrow(test, "hub long, node long")
+    def sift(rows: pa.Table) -> pa.Table:
+        hub, node, n = (rows[c].to_numpy() for c in ("hub", "node", "n"))
+        outlines = rows["outline"].to_pylist()
+        order = np.lexsort((node, hub))
+        found = [np.zeros((3, 0), np.int64)]
+        for own in np.split(order, np.flatnonzero(np.diff(hub[order])) + 1):
+            a, b = _likely(n[own], [outlines[i] for i in own], percent)
+            if not len(a):
+                continue
+            left, partners = np.unique(np.concatenate([a, b]), return_counts=True)
+            is_pair = len(left) <= FEW
+            if not is_pair:
+                a, b = left[[partners.argmax()]], np.delete(left, partners.argmax())
+            a, b = np.broadcast_arrays(node[own[a]], node[own[b]])
+            ends = (np.minimum(a, b), np.maximum(a, b)) if is_pair else (a, b)
+            found.append(np.stack([*ends, np.full(len(a), is_pair)]))
+        hub, node, is_pair = np.concatenate(found, axis=1)
+        return pa.table({"hub": hub, "node": node, "is_pair": is_pair == 1})
+
+    counted = stars.join(stars.groupBy("hub").agg(F.count("*").alias("nodes")), "hub")
+    some = counted.where(F.col("nodes") < MANY).select("hub", "node")
+    some = some.union(some.select("hub", F.col("hub").alias("node")).distinct())
+    left = (some.join(heads.select("node", "n", "outline"), "node")
+            .withColumn("shard", F.pmod(F.xxhash64("hub"), F.lit(shards))).groupBy("shard")
+            .applyInArrow(sift, "hub long, node long, is_pair boolean").distinct())
+    return left.union(counted.where(F.col("nodes") >= MANY).select("hub", "node", F.lit(False)))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -258,24 +299,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     reachable by links, itself included). Null texts and texts without words have 0 shingles and no links. Rows with a
     null id are left out of the groups and returned with a null component; repeated ids are linked like any others.
     """
-    docs = text_rows(docs)
-    length = docs.agg(F.sum(F.length("text")).alias("n")).first()["n"] or 0
+    docs = text_rows(docs).withColumn("text_hash", F.xxhash64("text"))
+    shards = (docs.agg(F.sum(F.length("text")).alias("n")).first()["n"] or 0) // SHARD + 1
     frequent = _frequent_shingles(docs, size)
     nodes = written(_nodes(docs, size, percent, frequent), "jaccard")
     real = nodes.where("n > 0 AND doc_id IS NOT NULL")
-    stars = written(_stars(real, frequent, length // SHARD + 1), "jaccard")
-    heads = written(real.join(real.groupBy("node").agg(F.min("doc_id").alias("doc_id")), ["node", "doc_id"], "left_semi")
-                    .select("node", "doc_id", "n", "outline"), "jaccard")
-    # around a hub with few nodes, all pairs are tried; their outlines rule out most without reading a text
-    groups = stars.groupBy("hub").agg(F.count("*").alias("nodes"))
-    few = stars.join(groups.where(F.col("nodes") <= FEW), "hub").select("hub", "node")
-    few = few.union(few.select("hub", F.col("hub").alias("node")).distinct())
-    pairs = (few.alias("l").join(few.alias("r"), "hub").where("l.node < r.node")
-             .select(F.col("l.node").alias("hub"), F.col("r.node").alias("node")).distinct())
-    pairs = written(_plausible(pairs, heads, percent), "jaccard")
-    stars = stars.join(groups.where(F.col("nodes") > FEW), "hub").select("hub", "node")
-    named = pairs.union(stars).select(F.explode(F.array("hub", "node")).alias("node")).distinct()
-    texts = written(docs.join(heads.join(named, "node").select("node", "doc_id"), "doc_id").select("node", "text"), "jaccard")
+    stars = written(_stars(real, frequent, shards), "jaccard")
+    heads = written(real.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "n", "outline")).alias("head"))
+                    .select("node", "head.*"), "jaccard")
+    sifted = written(_sifted(stars, heads, percent, shards), "jaccard")
+    pairs, stars = (sifted.where(F.col("is_pair") == kind).select("hub", "node") for kind in (True, False))
+    named = sifted.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
+    # written first, so that its size is known before the texts would be shuffled for the join
+    named = written(heads.join(named, "node").select("node", "doc_id", "text_hash"), "jaccard")
+    texts = written(docs.join(named, ["doc_id", "text_hash"]).select("node", "text"), "jaccard")
     close = written(_similar(pairs, texts, size, percent).union(_similar(stars, texts, size, percent)), "jaccard")
     groups = connected_components(close.select(F.col("hub").alias("a"), F.col("node").alias("b")))
     members = (stars.join(groups, "node", "left").join(heads.select("node", "n"), "node")
