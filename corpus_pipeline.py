@@ -23,10 +23,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
     Repeated rows stay repeated, and rows without an id keep their text.
     """
-    kept = line_dedup.dedup_lines(docs).where(F.trim("text") != "").dropDuplicates(["doc_id", "text_hash"]).select(
-        F.struct("text", F.length("text").cast("long").alias("n_chars")).alias("_kept"), F.col("doc_id").alias("_id"), "text_hash")
-    joined = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == kept["text_hash"]))
-    return joined.select(*(F.col(f"_kept.{c}") if c in ("text", "n_chars") else docs[c] for c in docs.columns))
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    kept = line_dedup.dedup_lines(docs, carry=others).where(F.trim("text") != "")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return kept.select(*(changed[c] if c in changed else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ A line that stands in a third of all documents is therefore asked about once per
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,12 +17,13 @@ import pyarrow as pa
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tablework.llm.common import text_rows
+from pyspark.sql import types as T
 
 BLANK = b" \t\n\x0b\x0c\r"
 #: Characters of text in a chunk of documents, and line hashes in a shard, on average.
-CHUNK, SHARD = 16_000_000, 200_000
+CHUNK, SHARD = 8_000_000, 200_000
+#: Documents of a chunk that are taken apart at once.
+SLICE = 256
 
 
 class PerfectHash:
@@ -72,18 +73,20 @@ def _signed(hashes) -> np.ndarray:
     return np.array(hashes, dtype=np.uint64).view(np.int64)
 
 
-def dedup_lines(docs: DataFrame, least: int = 10) -> DataFrame:
+def dedup_lines(docs: DataFrame, least: int = 10, carry: Sequence[str] = ()) -> DataFrame:
     """Drop every line whose key stands in another document with a smaller ``doc_id``.
 
     A line's key is the line without white space at its ends and with A-Z lower-cased; keys below ``least``
     characters never count. Lines end at \\n. Returns per row of ``docs``: doc_id, n_lines, n_dropped, text (the
-    lines that stay), text_hash (xxhash64 of the whole text, to tell rows with the same id apart). A null text counts as one empty line. Rows with a null id keep all their lines and claim
-    none; repeated ids are one document.
+    lines that stay), row (the values of the columns named in ``carry``, as a struct). A null text counts as one empty
+    line. Rows with a null id keep all their lines and claim none; repeated ids are one document.
     """
-    docs = text_rows(docs)
+    row = F.struct(*([docs[c] for c in carry] or [F.lit(True)])).alias("row")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), row)
     size = docs.agg(F.sum(F.length("text")).alias("n")).first()["n"] or 0
     chunks = size // CHUNK + 1
-    docs = docs.withColumn("text_hash", F.xxhash64("text")).withColumn("chunk", F.pmod(F.coalesce(F.xxhash64("doc_id"), F.xxhash64("text")), F.lit(chunks)).cast("int"))
+    docs = docs.withColumn("chunk", F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")),
+                                           F.lit(chunks)).cast("int"))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,14 +124,18 @@ def dedup_lines(docs: DataFrame, least: int = 10) -> DataFrame:
 
     def keep(texts: pa.Table, repeated: pa.Table) -> pa.Table:
         owner = dict(zip(repeated["hash"].to_numpy().view(np.uint64).tolist(), repeated["owner"].to_pylist()))
-        rows = []
-        for doc_id, text, text_hash in zip(*(texts[c].to_pylist() for c in ("doc_id", "text", "text_hash"))):
-            lines, keys = _line_keys(text, least)
-            kept = lines if doc_id is None else [line for line, h in zip(lines, keys) if owner.get(h, doc_id) == doc_id]
-            rows.append((doc_id, len(lines), len(lines) - len(kept), b"\n".join(kept).decode("utf-8", "surrogatepass"), text_hash))
-        columns = list(zip(*rows)) or [()] * 5
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (*[pa.int64()] * 3, pa.string(), pa.int64()))],
-                        ["doc_id", "n_lines", "n_dropped", "text", "text_hash"])
-
-    return docs.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
-        keep, "doc_id long, n_lines long, n_dropped long, text string, text_hash long")
+        done = [pa.table([pa.array([], t) for t in types], names)]
+        # slice by slice, so that only few texts are held as Python objects
+        for part in texts.select(["doc_id", "text"]).to_batches(max_chunksize=SLICE):
+            rows = []
+            for doc_id, text in zip(*(c.to_pylist() for c in part.columns)):
+                lines, keys = _line_keys(text, least)
+                kept = lines if doc_id is None else [line for line, h in zip(lines, keys) if owner.get(h, doc_id) == doc_id]
+                rows.append((doc_id, len(lines), len(lines) - len(kept), b"\n".join(kept).decode("utf-8", "surrogatepass")))
+            done.append(pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names))
+        return pa.concat_tables(done).append_column("row", texts["row"])
+
+    names, types = ["doc_id", "n_lines", "n_dropped", "text"], [*[pa.int64()] * 3, pa.string()]
+    schema = T.StructType([*(T.StructField(n, T.LongType()) for n in names[:3]), T.StructField("text", T.StringType()),
+                           docs.schema["row"]])
+    return docs.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(keep, schema)
