@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
@@ -142,6 +143,27 @@ def test_repeated_lines(documents, rows):
         assert found[2] == (1, 1, "") and found[None][1] == 0 and found[4] == (1, 0, "")
 
 
+def test_repeated_lines_carry_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a shared line\nown", "x", 1), (2, "A shared line", None, 2), (2, "A shared line", "y", 3),
+                                  (None, "a shared line", "z", 4)], "doc_id long, text string, row string, chunk int")
+    found = line_dedup.dedup_lines(docs, carry=["row", "chunk"]).select("doc_id", "text", "row.row", "row.chunk").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[3]) == [
+        (1, "a shared line\nown", "x", 1), (2, "", None, 2), (2, "", "y", 3), (None, "a shared line", "z", 4)]
+
+
+def test_likely_pairs_hold_every_similar_pair():
+    rng = np.random.default_rng(3)
+    whole = np.unique(rng.integers(1 << 63, size=400, dtype=np.uint64))
+    sets = [np.sort(rng.permutation(whole)[:n]) for n in (60, 130, 330, 350, 370, 400)] + [whole[:n] for n in (50, 60, 128, 150)]
+    for percent in (30, 80):
+        left, right = jaccard._likely(np.array([len(s) for s in sets]), [jaccard._outline(s) for s in sets], percent)
+        likely = {frozenset(p) for p in zip(left.tolist(), right.tolist())}
+        for i, j in itertools.combinations(range(len(sets)), 2):
+            common = len(np.intersect1d(sets[i], sets[j]))
+            if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                assert frozenset((i, j)) in likely
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(5).integers(-2**63, 2**63 - 1, 5000))
     assert sorted(line_dedup.PerfectHash(keys).slots(keys)) == list(range(len(keys)))
