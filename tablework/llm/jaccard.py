@@ -101,10 +101,12 @@ def _frequent_shingles(docs: DataFrame, size: int) -> Broadcast:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t, size) for t in batch.column(0).to_pylist()]
-            found, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
-            yield pa.RecordBatch.from_arrays([pa.array(found[n > 3].view(np.int64)), pa.array(n[n > 3].astype(np.int64))],
-                                             ["shingle", "n"])
+            found = np.concatenate([np.zeros(0, np.uint64), *(shingles(t.as_py(), size) for t in batch.column(0))])
+            # sorted in place, a shingle held four times equals the one three places on: no second copy of all is needed
+            found.sort()
+            often = np.unique(found[3:][found[3:] == found[:-3]])
+            n = np.searchsorted(found, often, "right") - np.searchsorted(found, often)
+            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(n.astype(np.int64))], ["shingle", "n"])
 
     rows = (docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas())
