@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.keys import number_rows
 from tablework.functions.money import line_amount, whole_total_money
-from tablework.functions.ordered import next_seq
+from tablework.functions.ordered import next_seq, running_sum
 
 VALID_OPS = ("INSERT", "UPDATE", "DELETE")
 ITEM_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "price")
@@ -201,3 +201,20 @@ def inserted_item_batch(changes: DataFrame) -> DataFrame:
     return (changes.filter((F.col("table_name") == "order_items") & (F.col("op") == "INSERT"))
             .dropDuplicates(["seq"])
             .select("seq", *[F.col("after").getField(c).alias(c) for c in ITEM_COLUMNS]))
+
+
+def order_versions(orders: DataFrame, changes: DataFrame, items: DataFrame) -> DataFrame:
+    """Every state that each order had: the given row, then one version per insert or update, until its next change.
+
+    Deletes of orders that ``items`` names are refused and change nothing; other deletes end a version and open none.
+    """
+    feed, _ = feed_of(changes, "orders", "order_id")
+    refused = feed.filter(F.col("op") == "DELETE").join(items.select("order_id"), "order_id", "left_semi").select("seq")
+    values = ("customer_id", "order_date", "total_amount")
+    applied = (feed.join(refused, "seq", "left_anti")
+               .select("order_id", "seq", (F.col("op") != "DELETE").alias("opens"), *[F.col("after")[c].alias(c) for c in values]))
+    first = -(1 << 62)  # before every change
+    given = orders.distinct().select("order_id", F.lit(first).alias("seq"), F.lit(True).alias("opens"), *values)
+    states = next_seq(given.unionByName(applied), "order_id", "to_seq")
+    return (running_sum(states, "order_id", F.col("opens").cast("long"), "version").filter("opens")
+            .select("order_id", "version", *values, F.when(F.col("seq") != first, F.col("seq")).alias("from_seq"), "to_seq"))

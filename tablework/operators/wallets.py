@@ -36,13 +36,24 @@ def successful_inserts(accounts: DataFrame, today: dt.date) -> DataFrame:
     return checked.join(holders, "user_name", "left").filter(ok).select(F.col("id").alias("user_id"))
 
 
-def provision_wallets(accounts: DataFrame, today: dt.date, existing: DataFrame | None = None) -> DataFrame:
-    """New zero-balance wallets for succeeding accounts that have none yet.
+def inserts_in_id_order(accounts: DataFrame, today: dt.date) -> DataFrame:
+    """Ids of the inserts that succeed when they run one at a time in id order.
 
-    An existing wallet is never duplicated or reset: ids already in
-    ``existing`` are left out.
+    Here a failed insert leaves its name free, so of the accounts that break no other rule the lowest id gets the
+    name. E-mails are held to 255 characters as well.
     """
-    new = successful_inserts(accounts, today)
-    if existing is not None:
-        new = new.join(existing.select("user_id"), "user_id", "left_anti")
-    return new.select("user_id", F.lit(0).cast(MONEY).alias("current_balance"))
+    fits = (F.col("user_name").isNotNull() & ~too_long("user_name", 255)
+            & (F.col("email").isNull() | ~too_long("email", 255))
+            & (F.col("created_at") <= F.lit(today))
+            & F.col("subscription_type").isin(list(SUBSCRIPTION_TYPES)))
+    return accounts.filter(fits).groupBy("user_name").agg(F.min("id").alias("user_id")).select("user_id")
+
+
+def provision_wallets(accounts: DataFrame, today: dt.date, existing: DataFrame) -> DataFrame:
+    """The wallet table after every account insert: wallets made before stay as they are, exact repeats once.
+
+    An account that has a wallet gets no second one, so running this again changes nothing.
+    """
+    new = inserts_in_id_order(accounts, today).join(existing.select("user_id"), "user_id", "left_anti")
+    return (existing.select("user_id", "current_balance").distinct()
+            .unionByName(new.select("user_id", F.lit(0).cast(MONEY).alias("current_balance"))))

@@ -183,3 +183,27 @@ GROUP BY t.order_id
 
 REFRESH_ORDER_TOTALS_SQL = _refresh_totals_sql(both=False)
 REFRESH_ORDER_TOTALS_BOTH_SQL = _refresh_totals_sql(both=True)
+
+
+def order_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each order had, from the given table through the change feed; rows without ``to_seq`` are current."""
+    return ch.order_versions(*(read_table(spark, root, name) for name in ("shop_orders", "shop_changes", "order_items")))
+
+
+ORDER_VERSIONS_SQL = """
+WITH f AS (
+    SELECT seq, op, CASE WHEN op = 'DELETE' THEN before.order_id ELSE after.order_id END AS order_id,
+           after.customer_id AS customer_id, after.order_date AS order_date, after.total_amount AS total_amount
+    FROM (SELECT DISTINCT * FROM shop_changes)
+    WHERE table_name = 'orders' AND op IN ('INSERT', 'UPDATE', 'DELETE')),
+a AS (
+    SELECT * FROM f WHERE order_id IS NOT NULL
+      AND (op <> 'DELETE' OR NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = f.order_id))
+    UNION ALL
+    SELECT DISTINCT CAST(NULL AS BIGINT), 'given', order_id, customer_id, order_date, total_amount FROM shop_orders),
+v AS (
+    SELECT *, count(*) FILTER (op <> 'DELETE') OVER (PARTITION BY order_id ORDER BY seq NULLS FIRST) AS version,
+           lead(seq) OVER (PARTITION BY order_id ORDER BY seq NULLS FIRST) AS to_seq
+    FROM a)
+SELECT order_id, version, customer_id, order_date, total_amount, seq AS from_seq, to_seq FROM v WHERE op <> 'DELETE'
+"""

@@ -198,3 +198,46 @@ ORDER BY a.id
 HISTORY_USER_LAYOUT_SQL = "SELECT DISTINCT id, user_id, track_id, listened_at FROM listen_history"
 TRACKS_TITLE_LAYOUT_SQL = "SELECT DISTINCT id, title, duration, album_id FROM tracks"
 CUSTOMERS_STATUS_LAYOUT_SQL = "SELECT DISTINCT customer_id, full_name, email, balance, status FROM shop_customers"
+
+
+def order_totals_control(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Control totals of the shop; the orders with a stale total are written with their stored and computed totals."""
+    out = out or new_run_dir(spark, "order_totals_control")
+    shop_reports.check_order_totals(read_table(spark, root, "shop_orders"), read_table(spark, root, "order_items")) \
+        .write.parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    checked.filter("is_stale").select("order_id", "total_amount", "computed_total").write.parquet(f"{out}/stale_orders")
+    return shop_reports.order_totals_control(checked)
+
+
+ORDER_TOTALS_CONTROL_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders),
+l AS (SELECT order_id, coalesce(quantity * price, 0) AS worth FROM (SELECT DISTINCT * FROM order_items)),
+s AS (SELECT order_id, sum(worth) AS worth FROM l GROUP BY order_id)
+SELECT (SELECT count(*) FROM o),
+       (SELECT CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38, 2)) FROM o),
+       (SELECT CAST(coalesce(sum(worth), 0) AS DECIMAL(38, 2)) FROM l),
+       (SELECT CAST(coalesce(sum(worth), 0) AS DECIMAL(38, 2)) FROM l
+        WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.order_id = l.order_id)),
+       (SELECT count(*) FROM o LEFT JOIN s ON o.order_id = s.order_id
+        WHERE total_amount IS NULL OR total_amount <> round(coalesce(s.worth, 0), 0))
+"""
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For every product, the five others that most often share an order with it."""
+    return shop_reports.products_bought_together(*(read_table(spark, root, name)
+                                                   for name in ("order_items", "shop_orders", "shop_products")))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (
+    SELECT DISTINCT order_id, product_id FROM order_items
+    WHERE order_id IN (SELECT order_id FROM shop_orders) AND product_id IN (SELECT product_id FROM shop_products)),
+p AS (
+    SELECT x.product_id, y.product_id AS partner_id, count(*) AS shared_orders
+    FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY ALL)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY shared_orders DESC, partner_id) AS place,
+       partner_id, shared_orders
+FROM p QUALIFY place <= 5
+"""

@@ -65,14 +65,19 @@ SCHEMAS: dict[str, T.StructType] = {
     "listen_history": _schema(
         ("id", T.LongType()), ("user_id", T.LongType()), ("track_id", T.LongType()),
         ("listened_at", T.TimestampNTZType())),
+    "user_wallet": _schema(("user_id", T.LongType()), ("current_balance", MONEY)),
+    "playlist_tracks": _schema(("playlist_id", T.LongType()), ("track_id", T.LongType())),
+    "order_imports": _schema(
+        ("seq", T.LongType()), ("customer_id", T.LongType()),
+        ("field_names", T.ArrayType(T.StringType())), ("field_values", T.ArrayType(T.StringType()))),
 }
 
 # Shapes written by the jobs themselves.
 ORDER_LOG_SCHEMA = _schema(
     ("log_id", T.LongType()), ("order_id", T.LongType()), ("customer_id", T.LongType()),
     ("action", T.StringType()), ("log_date", T.TimestampNTZType()))
-WALLET_SCHEMA = _schema(("user_id", T.LongType()), ("current_balance", MONEY))
-PLAYLIST_TRACKS_SCHEMA = _schema(("playlist_id", T.LongType()), ("track_id", T.LongType()))
+WALLET_SCHEMA = SCHEMAS["user_wallet"]
+PLAYLIST_TRACKS_SCHEMA = SCHEMAS["playlist_tracks"]
 
 
 @dataclass(frozen=True)
