@@ -9,7 +9,7 @@ each alignment found is then compared token by token.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from tablework.llm.common import text_rows, word_hashes, written
 
-#: Window positions that each mask looks at.
-MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 7), (0, 1, 4, 5, 8))
+#: Window positions that each mask looks at. However a fifth of the words is replaced, one of the ``LONG`` masks finds
+#: every stretch of 12 words or more, and one of the ``SHORT`` masks every stretch of 5 words or more.
+LONG = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+SHORT = ((0, 1, 2, 3), (0, 2, 3, 4), (0, 1, 3, 4), (0, 1, 2, 4))
 _PUNCTUATION = string.punctuation.encode()
 #: One odd number per window position.
-_FACTORS = np.random.default_rng(1).integers(1 << 62, size=9, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(1).integers(1 << 62, size=6, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FILTER_BITS = 1 << 25
 
 
@@ -33,13 +35,18 @@ def tokens(text: str) -> np.ndarray:
     return word_hashes(text.lower().encode("utf-8", "surrogatepass").translate(None, _PUNCTUATION))
 
 
-def windows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def masks_for(size: int) -> tuple[tuple[int, ...], ...]:
+    """The masks that find every stretch of ``size`` words or more."""
+    return LONG if size >= 12 else SHORT
+
+
+def windows(words: np.ndarray, masks: Iterable[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of every window under every mask."""
     hashes, starts = [], []
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         n = len(words) - mask[-1]
         if n > 0:
-            mixed = np.full(n, number, np.uint64)
+            mixed = np.full(n, sum(1 << at for at in mask), np.uint64)
             for at in mask:
                 mixed += words[at:at + n] * _FACTORS[at]
             hashes.append(mixed ^ (mixed >> np.uint64(31)))
@@ -51,28 +58,31 @@ def _bits(hashes: np.ndarray) -> list[np.ndarray]:
     return [((hashes >> np.uint64(shift)) % np.uint64(_FILTER_BITS)).astype(np.int64) for shift in (0, 18, 36)]
 
 
-def _best_stretch(equal: np.ndarray, share: float) -> tuple[int, int]:
-    """Start and end of the longest-scoring stretch in which at least ``share`` of the tokens are equal."""
+def _longest_stretch(equal: np.ndarray, share: float) -> tuple[int, int]:
+    """Start and end of the longest stretch in which at least ``share`` of the tokens are equal."""
     total = np.concatenate([[0], np.cumsum(np.where(equal, 1 - share, -share))])
-    lowest = np.minimum.accumulate(total)
-    end = int((total - lowest).argmax())
-    return int(total[:end + 1].argmin()), end
+    # a stretch holds the share if the total is no lower at its end; the highest total still to come never rises
+    to_come = np.maximum.accumulate(total[::-1])[::-1]
+    ends = np.searchsorted(-to_come, -total, "right") - 1
+    start = int((ends - np.arange(len(total))).argmax())
+    return start, int(ends[start])
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, least: int = 12, share: float = 0.8) -> DataFrame:
     """Passages of ``benchmark`` (``item_id``, ``text``) in ``docs`` (``doc_id``, ``text``).
 
     A passage counts if at least ``least`` consecutive words of an item (or the whole item, if shorter but of at
-    least 5 words) stand in the document with at least ``share`` of them equal. Returns doc_id, item_id, first_word,
-    n_words (where in the document) and matched (share of equal words), the best place per document and item. Null
-    texts and null ids take no part; repeated ids give one row per item. Without a passage the result is empty.
+    least 5 words) stand in the document with at least ``share`` of them equal. For shares from 0.8 on, every
+    such passage is found. Returns doc_id, item_id, first_word, n_words (where in the document) and matched (share of
+    equal words), the longest place per document and item. Null texts and null ids take no part; repeated ids give one
+    row per item. Without a passage the result is empty.
     """
     def item_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for item_id, text in zip(batch["doc_id"], batch["text"]):
                 words = tokens(text)
-                hashes, starts = windows(words)
-                if len(hashes):
+                if len(words) >= 5:
+                    hashes, starts = windows(words, masks_for(min(least, len(words))))
                     yield pd.DataFrame({"item_id": item_id, "hash": hashes.view(np.int64), "at": starts, "size": len(words)})
 
     def item_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,7 +91,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: int = 12, share:
 
     items = text_rows(benchmark, "item_id").where("doc_id IS NOT NULL")
     known = written(items.mapInPandas(item_windows, "item_id long, hash long, at long, size long"), "benchmark")
-    longest = known.agg(F.max("size").alias("n")).first()["n"] or 0
+    shortest, longest = (n or 0 for n in known.agg(F.min("size"), F.max("size")).first())
+    masks = {*masks_for(min(least, shortest)), *masks_for(min(least, longest))}
 
     # the filter: one bit per place, 64 places a row, so it has at most _FILTER_BITS / 64 rows however long the benchmark
     def words_of_filter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,7 +112,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: int = 12, share:
             found = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = tokens(text)
-                hashes, starts = windows(words)
+                hashes, starts = windows(words, masks)
                 for shift in (0, 18, 36):
                     bits = ((hashes >> np.uint64(shift)) % np.uint64(_FILTER_BITS)).astype(np.int64)
                     hit = (marks[bits >> 6] >> (bits & 63).astype(np.uint64)) & np.uint64(1) == 1
@@ -137,7 +148,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: int = 12, share:
                 if n <= 0:
                     continue
                 equal = item[skip:skip + n] == words[at:at + n]
-                start, end = _best_stretch(equal, share - 1e-9)
+                start, end = _longest_stretch(equal, share - 1e-9)
                 if end - start >= max(5, min(least, len(item))):
                     found.append((r.doc_id, r.item_id, r.shift + skip + start, end - start, float(equal[start:end].mean())))
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "first_word", "n_words", "matched"])

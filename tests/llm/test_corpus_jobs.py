@@ -112,6 +112,22 @@ def test_passages_with_replaced_words(spark, documents):
     assert decontamination.find_passages(docs, items.limit(0)).count() == 0
 
 
+def test_passages_with_every_allowed_set_of_replaced_words(spark, documents):
+    """Items of 5 to 23 words; longer passages always hold a shorter one that counts too."""
+    docs, expected = [], {}
+    for size in range(5, 24):
+        allowed = size // 5
+        for count in (allowed, allowed + 1) if size <= 12 else (allowed,):  # one more is too many
+            for replaced in itertools.combinations(range(size), count):
+                words = ["new" if i in replaced else f"w{size}x{i}" for i in range(size)]
+                if count == allowed:
+                    expected[len(docs)] = (size, 2, size)
+                docs.append((len(docs), " ".join(["before", "it", *words, "after", "it"])))
+    items = spark.createDataFrame([(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in range(5, 24)], "item_id long, text string")
+    found = decontamination.find_passages(documents(docs), items).collect()
+    assert {r["doc_id"]: (r["item_id"], r["first_word"], r["n_words"]) for r in found} == expected
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>" + "x" * 200
     pages = spark.createDataFrame([(3, "http://a.test/ 1", long), (1, None, long), (2, "u", None), (4, "u", "kurz ü"), (5, "u", "kurz ü"),
