@@ -1,37 +1,67 @@
-"""Find licence notices in documents: exact phrases, and text blocks that contain most of a notice's words.
-
-The block search is an exact set-similarity join between notices and the lines of all documents. A block matches
-a notice when it holds at least the threshold's share of the notice's distinct words. The words of the notices
-are put into one global order, the rarest in the corpus first. A block that matches must then hold one of the
-first ``size - needed + 1`` words of the notice (prefix filter), must have enough words (length filter), and must
-have enough words left after the first shared one (positional filter); only such blocks are compared in full.
-Everything runs as DataFrame expressions.
+"""Find licence notices in documents: exact phrases, and stretches of text that hold most of a notice's words.
+
+Notices wrap over lines and are quoted with small changes, so a stretch counts when it holds the threshold's share of a
+notice's distinct words, wherever its lines break. Many notices differ in a word or two only; each therefore has a key,
+the words that tell it from all others, which must stand in the stretch as well. Only documents with the first words of
+a key are cut into stretches. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.llm.common import text_rows, written
+from tablework.llm.common import text_rows
 
 #: What separates words: every ASCII character that is neither a digit nor a letter (texts are lower-cased).
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a licence wherever their words stand consecutively.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Common short notices, by label.
-NOTICES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "mit": "Released under the MIT License",
-    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-}
+#: Label, key and text of common notices, headers and openings of licences. A key is a regular expression over words with
+#: single spaces; it starts with a plain word.
+NOTICES = [
+    ("apache-2.0", "apache (?:software )?(?:licen[cs]e )?(?:version |v )?v?2", "Licensed under the Apache License, Version 2.0"),
+    ("apache-2.0", "apache license version 2 0 january 2004",
+     "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ Terms and conditions for use, reproduction, and distribution"),
+    ("bsd", "redistribution and use",
+     "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd", "bsd (?:style )?licen[cs]e", "Released under the BSD License"),
+    ("bsd", "bsd (?:style )?licen[cs]e", "Licensed under the BSD License"),
+    ("cc-by-nc", "cc by nc(?! sa | nd )", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-nc-sa", "cc by nc sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd", "cc by nc nd", "Licensed under CC BY-NC-ND 4.0"),
+    *((label, f"creative commons {name.lower().replace('-', ' ')} (?:\\d|international|licen[cs]e)",
+       f"This work is licensed under a Creative Commons {name} 4.0 International License") for label, name in (
+           ("cc-by", "Attribution"), ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-nd", "Attribution-NoDerivatives"),
+           ("cc-by-nc", "Attribution-NonCommercial"), ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+           ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"))),
+    ("epl-2.0", "eclipse public licen[cs]e (?:version |v )?v?2", "Licensed under the Eclipse Public License, Version 2.0"),
+    ("epl-2.0", "eclipse public licen[cs]e (?:version |v )?v?2",
+     "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    *((f"{label}-{number}", f"{name.lower()} general public licen[cs]e (?:(?:\\S+ ){{0,12}}?(?:version |v ?))?{key}", text.format(name, number.removesuffix(".0")))
+      for label, name, number, key in (
+          ("gpl", "GNU", "2.0", "2"), ("gpl", "GNU", "3.0", "3"), ("agpl", "GNU Affero", "3.0", "3"),
+          ("lgpl", "GNU Lesser", "2.1", "2 1"), ("lgpl", "GNU Lesser", "3.0", "3"))
+      for text in (
+          "This work is licensed under the {} General Public License, version {}",
+          "you can redistribute it and/or modify it under the terms of the {} General Public License as published by the Free "
+          "Software Foundation, either version {} of the License, or (at your option) any later version",
+          "{} General Public License Version {} Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy and "
+          "distribute verbatim copies of this license document, but changing it is not allowed")),
+    ("isc", "permission to use copy modify", "Permission to use, copy, modify, and/or distribute this software for any purpose "
+                                             "with or without fee is hereby granted"),
+    ("mit", "mit licen[cs]e", "Released under the MIT License"),
+    ("mit", "mit licen[cs]e", "Licensed under the MIT License"),
+    ("mit-text", "permission is hereby granted",
+     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("mpl-2.0", "mozilla public licen[cs]e (?:version |v )?v?2",
+     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("unlicense", "unencumbered software", "This is free and unencumbered software released into the public domain"),
+]
 
 
 def _lower(text: Column) -> Column:
@@ -74,52 +104,43 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
         F.array_compact(F.array(*(F.when(at.isNotNull(), F.lit(label)) for at, _, label in found))).alias("base"))
 
 
-def notice_blocks(docs: DataFrame, notices: dict[str, str], threshold: float) -> DataFrame:
-    """Every (doc_id, label, containment) where one line of the document holds enough of a notice's words."""
-    spark = docs.sparkSession
-    lines = docs.select("doc_id", F.explode(F.split(_lower(F.col("text")), "\n")).alias("line"))
-    words = spark.createDataFrame(list(notices.items()), "label string, notice string").select(
-        "label", F.array_distinct(F.split(F.trim(_spaced(F.col("notice"))), " ")).alias("words"))
-    vocabulary = sorted({w for r in words.collect() for w in r["words"]})
-    known = F.array(*map(F.lit, vocabulary))
-    least = min(math.ceil(threshold * len(r["words"]) - 1e-9) for r in words.collect())
-    # length filter: a line that is too short for every notice, or shares too few words, leaves here
-    blocks = (lines.where(F.length("line") >= 2 * least - 1)
-              .select("doc_id", F.array_intersect(F.split(F.regexp_replace("line", SEPARATORS, " "), " "), known).alias("words"))
-              .where(F.size("words") >= least))
-    blocks = written(blocks, "licenses")
-    # one global order of the notices' words by their frequency in the corpus, rarest first
-    often = {r["word"]: r["n"] for r in
-             blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
-    rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (often.get(w, 0), w)))}
-    ranked = F.create_map(*(x for w, i in rank.items() for x in (F.lit(w), F.lit(i))))
-    ordered = lambda col: F.array_sort(F.transform(col, lambda w: F.element_at(ranked, w)))
-    needed = F.ceil(F.size("notice") * threshold - 1e-9)
-    prefixes = (words.select("label", ordered("words").alias("notice")).withColumn("needed", needed)
-                .select("label", "notice", "needed", F.posexplode("notice").alias("at", "token"))
-                .where(F.col("at") <= F.size("notice") - F.col("needed")))
-    blocks = blocks.select("doc_id", ordered("words").alias("block"))
-    shared = F.size(F.array_intersect("block", "notice"))
-    return (blocks.select("doc_id", "block", F.posexplode("block").alias("place", "token"))
-            .join(F.broadcast(prefixes), "token")
-            .where(1 + F.least(F.size("notice") - F.col("at"), F.size("block") - F.col("place")) - 1 >= F.col("needed"))
-            .where(shared >= F.col("needed"))
-            .select("doc_id", "label", (shared / F.size("notice")).alias("containment")))
-
-
-def license_scan(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None,
+def notice_stretches(docs: DataFrame, notices: Sequence[tuple[str, str, str]], threshold: float) -> DataFrame:
+    """Every (doc_id, label, containment) where a stretch of the document holds a notice's key and enough of its words.
+
+    Stretches are twice as long as the notice and overlap by half, so one of them holds the whole notice.
+    """
+    first_words = {re.match(r"(?:[a-z0-9]+(?: |$))+", key)[0].strip().replace(" ", SEPARATORS) for _, key, _ in notices}
+    templates = (docs.sparkSession.createDataFrame(list(notices), "label string, key string, notice string")
+                 .select("label", F.concat(F.lit(" (?:"), "key", F.lit(")(?= )")).alias("key"),
+                         F.split(F.trim(_spaced(F.col("notice"))), " ").alias("notice"))
+                 .select("label", "key", F.size("notice").alias("length"), F.array_distinct("notice").alias("notice")))
+    spaced = (docs.where(F.rlike(_lower(F.col("text")), F.lit("|".join(sorted(first_words)))))
+              .select("doc_id", _spaced(F.col("text")).alias("spaced")))
+
+    def shares(words: Column) -> Column:
+        """The share of the notice in every stretch that holds the key."""
+        stretches = F.transform(F.sequence(F.lit(0), F.size(words), F.col("length")),
+                                lambda at: F.slice(words, at + 1, 2 * F.col("length")))
+        keyed = F.filter(stretches, lambda w: F.rlike(F.concat(F.lit(" "), F.array_join(w, " "), F.lit(" ")), F.col("key")))
+        return F.transform(keyed, lambda w: F.size(F.array_intersect(w, F.col("notice"))) / F.size("notice"))
+
+    return (spaced.join(F.broadcast(templates), F.rlike("spaced", "key"))
+            .select("doc_id", "label", F.array_max(_once(F.split(F.trim("spaced"), " "), shares)).alias("containment"))
+            .where(F.col("containment") >= threshold - 1e-9))
+
+
+def license_scan(docs: DataFrame, phrases: dict[str, str] | None = None, notices: Sequence[tuple[str, str, str]] | None = None,
                  threshold: float = 0.8) -> DataFrame:
     """Licence labels of every document (``doc_id``, ``text``).
 
-    ``phrases`` and ``notices`` map text to label and label to text; both are short lists, so their words are
-    broadcast. Phrases must not overlap themselves. Returns per row: n_words, n_base (places of phrases), first_word
+    ``phrases`` maps text to label; ``notices`` has label, key and text (see ``NOTICES``). Both are short lists. Phrases must not overlap themselves. Returns per row: n_words, n_base (places of phrases), first_word
     and last_word (their smallest and largest start, null without one), base_labels, labels (with the notices'),
-    score: 1 where a phrase stands, else the largest share of a notice found in one line, else 0.
+    score: 1 where a phrase stands, else the largest share of a notice found in one stretch, else 0.
     A null text counts as empty; repeated ids are scanned row by row and share their notices' labels.
     """
     docs = text_rows(docs)
     base = phrase_places(docs, PHRASES if phrases is None else phrases)
-    found = (notice_blocks(docs, NOTICES if notices is None else notices, threshold)
+    found = (notice_stretches(docs, NOTICES if notices is None else notices, threshold)
              .groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("containment").alias("share")))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return base.join(found, "doc_id", "left").select(

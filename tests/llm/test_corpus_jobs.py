@@ -91,6 +91,21 @@ def test_license_scan(documents, rows):
         assert found[50]["labels"] == "mit" and found[4]["n_words"] == 0 and found[4]["first_word"] is None
 
 
+def test_license_notices_wrap_and_are_told_apart(documents):
+    texts = {
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+        "Released under the BSD License": "bsd", "Released under the MIT License": "mit", "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under the Eclipse Public License, Version 2.0": "epl-2.0", "Licensed under the Apache License 2.0": "apache-2.0",
+        "x\n# Licensed under the Apache\n# License, Version 2.0 (the \"License\");\n# you may not use this file": "apache-2.0",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa", "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
+        " * it under the terms of the GNU Lesser General Public License as published by\n * the Free Software Foundation, either "
+        "version 3 of the License, or\n * (at your option) any later version. You can redistribute it and/or modify": "gpl,lgpl-3.0",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
+        "Released under the terms of a treaty": ""}
+    found = licenses.license_scan(documents([(i, f"{_text(i, 40)}\n{t}\n{_text(i, 30)}") for i, t in enumerate(texts)])).collect()
+    assert {list(texts)[r["doc_id"]]: r["labels"] for r in found} == texts
+
+
 def test_top_k_with_ties_and_unusable_vectors(spark):
     nan = float("nan")
     rows = [(0, [1.0, 0.5]), (1, [1.0, 0.5]), (2, [1.0, 0.5]), (3, [-1.0, 0.0]), (4, None), (5, [nan, 1.0]), (6, [None, 1.0]), (7, [0.01, -0.01])]
