@@ -16,10 +16,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
+#: A quote opens a value only right behind the name and the equals sign; anywhere else it is an ordinary character.
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]+|[^\s/>][^\s/>=]*(?:\s*=\s*"
+                  r"(?:\"[^\"]*(?:\"|$)|'[^']*(?:'|$)|[^\s>\"'][^\s>]*)?)?)*+)(?:>|$)", re.S)
+_ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]*)))?")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*[\"']?hidden|aria-hidden\s*=\s*[\"']?true", re.I)
-_START = re.compile(r"start\s*=\s*[\"']?(-?\d+)", re.I)
+_UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\s*(?:!\s*important\s*)?(?:;|$)", re.I)
+_NUMBER = re.compile(r"\s*([+-]?\d+)")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not markup; none of it is shown but that of textarea and title.
@@ -47,6 +50,14 @@ class Node:
         self.tag, self.attributes, self.children = tag, attributes, []
 
 
+def attributes(tag: str) -> dict[str, str]:
+    """Names, in lower case, and values of what stands in a tag behind its name. Of repeated names the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
 def parse(page: str) -> Node:
     """The tree of a page. Missing end tags are supplied, unmatched ones ignored; anything unclosed ends with the page."""
     root = Node("html")
@@ -117,7 +128,13 @@ class _Page:
 
 
 def _shown(node: Node) -> bool:
-    return node.tag not in UNSEEN and not (node.attributes and _HIDDEN.search(node.attributes))
+    if node.tag in UNSEEN:
+        return False
+    if not node.attributes:
+        return True
+    own = attributes(node.attributes)
+    return not ("hidden" in own or _UNSEEN_STYLE.search(own.get("style", ""))
+                or node.tag == "input" and own.get("type", "").lower() == "hidden")
 
 
 def _lines(node: Node) -> list[str]:
@@ -172,7 +189,7 @@ def _plain(node: Node) -> str:
 
 def _list(node: Node) -> list[str]:
     lines: list[str] = []
-    start = _START.search(node.attributes)
+    start = _NUMBER.match(attributes(node.attributes).get("start", ""))
     number = int(start[1]) if start else 1
     for child in node.children:
         inner = child if isinstance(child, Node) else Node("li")

@@ -164,6 +164,17 @@ def test_visible_text(page, text):
     assert html_text.render(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<a href="x"">one</a> two <b class="y">three</b>', "one two three"), ("<a title=don't>one</a> it's two", "one it's two"),
+    ('<p title="the hidden garden">a', "a"), ('<p class="row hidden lg:flex">a', "a"), ('a<b aria-hidden="true">b</b>', "ab"),
+    ('<p data-note="display:none">a', "a"), ('a<b title="x > y">b</b>', "ab"), ("a<b title = 'x > y'>b</b>", "ab"),
+    ("a<b HIDDEN>no</b><b hidden=''>no</b><b class=x hidden>no</b>b", "ab"), ('a<b style="color:red; Display : None">no</b>b', "ab"),
+    ("<ol data-start=7 start='3'><li>a</ol>", "3. a"), ("a<b x=\"open>b", "a"), ('<a href=/x?q="y>a</a> "b', 'a "b'), ("a<br/>b<a href=/x/>c</a>", "a\nbc")])
+def test_attributes_of_malformed_pages(page, text):
+    """The pages are malformed on purpose."""
+    assert html_text.render(page) == text
+
+
 def test_repeated_lines(documents, rows):
     shared = "a line that many documents share"
     docs = documents(rows + [(30, f"{shared}\nown"), (31, f"x\n  {shared.upper()}\t\n{shared}"), (32, "short\nshort")] if rows else rows)
