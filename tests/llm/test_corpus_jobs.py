@@ -116,6 +116,17 @@ def test_top_k_with_ties_and_unusable_vectors(spark):
     assert topk.top_k(table.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_top_k_of_repeated_rows(spark):
+    rng = np.random.default_rng(6)
+    vectors = {i: (rng.integers(-64, 64, 8) / 64).tolist() for i in range(60)}
+    other = [-x for x in vectors[0]]
+    rows = [*vectors.items(), (0, vectors[0]), (7, vectors[7]), (0, other)]
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("id") == 0, k=20).collect()
+    best = lambda query: sorted((-round(4096 * np.dot(query, v)), i) for i, v in vectors.items() if i)[:20]
+    expected = [(at + 1, i, -minus) for query in (vectors[0], other) for at, (minus, i) in enumerate(best(query))]
+    assert sorted((r["rank"], r["id"], r["score"]) for r in found) == sorted(expected)
+
+
 def test_passages_with_replaced_words(spark, documents):
     item = _text(7, 30).split()
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
