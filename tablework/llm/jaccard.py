@@ -2,7 +2,8 @@
 
 Two shingle sets that are similar enough must share a shingle among the first few of each, whatever global order
 the shingles are put in. Three orders are used: by frequency over all documents, rarest first; and by hash value,
-up and down. The first finds candidates; a candidate pair is compared in full only if the other two agree.
+up and down. The first finds candidates; where two sets are compared as a pair, the other two are looked at before all
+shingles are counted.
 
 Equal sets are one node from the start. Nodes that share a shingle gather around one of them, the hub, the smallest
 set. Outlines, small histograms of each set, then rule out most pairs around a hub without reading a text. Where few
