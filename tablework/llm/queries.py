@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.llm import (
-    decontamination, html_text, jaccard, language, licenses, line_dedup, packing, quality, topk, warc,
+    collocations, decontamination, html_text, jaccard, language, licenses, line_dedup, packing, quality, topk, warc,
 )
 from tablework.llm.common import fold, table
 
@@ -70,3 +70,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every page's visible text."""
     return html_text.extract_text(table(spark, root, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.collocations(table(spark, root, "documents"))
