@@ -31,6 +31,8 @@ LONGEST = 5
 SHARD, SAMPLE = 4_000_000, 1000
 #: Bits of the table that tells frequent words. Rare words that share a bit with a frequent one are kept as well.
 KNOWN_BITS = 26
+#: Marks words that are not among the most common ones, which travel as two bytes.
+RARE = 65535
 #: Bytes of text taken apart at once, and suffixes packed at once.
 SLICE, PACK = 1 << 21, 1 << 20
 _PIECE_END = re.compile(rb"[.,;:!?\n-\r]+")
@@ -77,16 +79,21 @@ def _word_counts(docs: DataFrame, least: int) -> DataFrame:
                     counts.setdefault(lang, Counter()).update(text[start:end].split())
                     start = end
             for lang, found in counts.items():
-                codes = _codes(lang, word_hashes(b" ".join(found)))
-                columns = ([lang] * (len(found) + 1), [*(w.decode("utf-8", "replace") for w in found), ""],
-                           [*codes.view(np.int64).tolist(), 0], [*(c.tobytes() for c in codes), b""], [*found.values(), found.total()])
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                columns = ([lang] * (len(found) + 1), [*(w.decode("utf-8", "replace") for w in found), ""], [*found.values(), found.total()])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))],
+                                                 ["lang", "word", "n"])
 
-    names = ["lang", "word", "code", "phrase", "n"]
-    types = (pa.string(), pa.string(), pa.int64(), pa.binary(), pa.int64())
-    return (docs.mapInArrow(count, "lang string, word string, code long, phrase binary, n long")
-            .groupBy("lang", "word", "code", "phrase")
-            .agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("word") == "")))
+    def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [_codes(lang, word_hashes(word.encode()))[0] if word else np.uint64(0)
+                     for lang, word in zip(*(batch.column(c).to_pylist() for c in ("lang", "word")))]
+            codes = np.array(codes, np.uint64)
+            yield batch.append_column("code", pa.array(codes.view(np.int64))).append_column(
+                "phrase", pa.array([c.tobytes() for c in codes], pa.binary()))
+
+    return (docs.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word")
+            .agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("word") == ""))
+            .mapInArrow(add_codes, "lang string, word string, n long, code long, phrase binary"))
 
 
 def _known(words: DataFrame) -> np.ndarray:
@@ -163,7 +170,22 @@ def frequent_suffixes(suffixes: np.ndarray, least: int) -> Iterator[tuple[int, i
                 parts.append((equal, depth + 1))
 
 
-def _phrase_counts(docs: DataFrame, known: Broadcast, spread: Broadcast, tasks: int, least: int) -> DataFrame:
+def _packed(suffixes: np.ndarray, common: np.ndarray) -> bytes:
+    """Suffixes as two bytes a word: its place among the common words; 0 behind the end; ``RARE`` for others, whose codes follow."""
+    at = np.minimum(np.searchsorted(common, suffixes), len(common) - 1)
+    places = np.where(suffixes == 0, 0, np.where(common[at] == suffixes, at + 1, RARE)).astype(np.uint16)
+    return np.uint64(suffixes.shape[1]).tobytes() + places.tobytes() + suffixes[places == RARE].tobytes()
+
+
+def _unpacked(packed: bytes, common: np.ndarray) -> np.ndarray:
+    n = int(np.frombuffer(packed, np.uint64, 1)[0])
+    places = np.frombuffer(packed, np.uint16, LONGEST * n, 8).reshape(LONGEST, n)
+    suffixes = np.concatenate([[np.uint64(0)], common])[np.where(places == RARE, 0, places)]
+    suffixes[places == RARE] = np.frombuffer(packed[8 + 2 * LONGEST * n:], np.uint64)
+    return suffixes
+
+
+def _phrase_counts(docs: DataFrame, known: Broadcast, common: Broadcast, spread: Broadcast, tasks: int, least: int) -> DataFrame:
     """phrase (its words' codes, 8 bytes each) and n of all phrases of two words or more that stand ``least`` times."""
     import zstandard
 
@@ -172,7 +194,7 @@ def _phrase_counts(docs: DataFrame, known: Broadcast, spread: Broadcast, tasks:
         edges = np.flatnonzero(np.diff(task[order], prepend=-1, append=tasks))
         packer = zstandard.ZstdCompressor(level=1)
         for own in (order[a:b] for a, b in zip(edges, edges[1:])):
-            yield int(task[own[0]]), None, None, packer.compress(found[:, own].tobytes())
+            yield int(task[own[0]]), None, None, packer.compress(_packed(found[:, own], common.value))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,7 +236,7 @@ def _phrase_counts(docs: DataFrame, known: Broadcast, spread: Broadcast, tasks:
             if suffixes is None:
                 counts[phrase] += n
             else:
-                packed.append(np.frombuffer(unpacker.decompress(suffixes), np.uint64).reshape(LONGEST, -1))
+                packed.append(_unpacked(unpacker.decompress(suffixes), common.value))
         found = {p: n for p, n in counts.items() if n >= least}
         suffixes = np.concatenate(packed, axis=1)
         for i, words, n in frequent_suffixes(suffixes, least):
@@ -260,7 +282,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     tasks = size // SHARD + 1
     total = words.where("word = ''").agg(F.sum("n").alias("n")).first()["n"] or 0
     spread = sc.broadcast(_spread(docs, known, min(1.0, SAMPLE * tasks / max(total, 1))))
-    phrases = written(_phrase_counts(docs, known, spread, tasks, least), "collocations")
+    common = words.where("word <> ''").orderBy(F.desc("n"), "code").limit(RARE - 1).select("code").toPandas()["code"]
+    common = sc.broadcast(np.sort(common.to_numpy(np.int64).view(np.uint64)))
+    phrases = written(_phrase_counts(docs, known, common, spread, tasks, least), "collocations")
 
     single = words.where("word <> ''").select("phrase", "n")
     every = phrases.union(single)

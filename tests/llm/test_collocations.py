@@ -66,3 +66,10 @@ def test_sorting_gives_up_rare_parts():
     counts = Counter(tuple(column[:k]) for column in suffixes.T.tolist() for k in range(2, 6) if all(column[:k]))
     found = {tuple(suffixes[:k, i].tolist()): n for i, k, n in frequent_suffixes(suffixes, 20)}
     assert found == {p: n for p, n in counts.items() if n >= 20}
+
+
+def test_words_beyond_the_common_ones_are_packed_in_full():
+    rng = np.random.default_rng(7)
+    suffixes = rng.integers(0, 50, (5, 400)).astype(np.uint64)
+    common = np.arange(1, 50, 3, dtype=np.uint64)
+    assert (collocations._unpacked(collocations._packed(suffixes, common), common) == suffixes).all()
