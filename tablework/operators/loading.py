@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablework.functions.joins import dealt_anew
 from tablework.operators.quality import check_rules, row_rules
 from tablework.sources.schemas import TableSpec
 
@@ -45,8 +46,8 @@ def decide_rows(rows: DataFrame, spec: TableSpec, loaded_parents: dict[str, Data
     flagged = distinct_rows.join(keys_with_variants(distinct_rows, key), key, "left")
     for ref in spec.references:
         parent = loaded_parents[ref.parent]
-        found = parent.select(F.col(parent.columns[0]).alias(ref.column)).distinct().withColumn(f"_has_{ref.column}",
-                                                                                                F.lit(True))
+        # a loaded table holds each key once, so its keys join as they are and a hot parent can be split
+        found = parent.select(F.col(parent.columns[0]).alias(ref.column)).withColumn(f"_has_{ref.column}", F.lit(True))
         flagged = flagged.join(found, ref.column, "left")
     local = row_rules(spec, today) + [("primary_key", F.col("_variants").isNotNull())]
     later = [(ref.rule, F.col(ref.column).isNotNull() & F.col(f"_has_{ref.column}").isNull())
@@ -56,7 +57,7 @@ def decide_rows(rows: DataFrame, spec: TableSpec, loaded_parents: dict[str, Data
     for col in spec.unique:
         holders = (flagged.filter(F.col("_local").isNull() & F.col("_later").isNull() & F.col(col).isNotNull())
                    .groupBy(col).agg(F.min(key).alias(f"_holder_{col}")))
-        flagged = flagged.join(holders, col, "left")
+        flagged = flagged.join(dealt_anew(holders), col, "left")
         unique_rules.append((f"{col}_unique", F.col(f"_holder_{col}") < F.col(key)))
     return (flagged.withColumn("rule", F.coalesce(F.col("_local"), _first(unique_rules), F.col("_later")))
             .select(*cols, "rule"))

@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablework.functions.joins import dealt_anew
+
 
 def lookup(df: DataFrame, column: str, keys: DataFrame | Iterable, columns: list[str]) -> DataFrame:
     """Distinct rows of ``df`` whose ``column`` equals one of ``keys``.
@@ -19,8 +21,8 @@ def lookup(df: DataFrame, column: str, keys: DataFrame | Iterable, columns: list
     rows = df.select(*columns)
     if isinstance(keys, DataFrame):
         key_col = keys.columns[0]
-        matched = rows.join(keys.select(F.col(key_col).alias(column)).filter(F.col(column).isNotNull()).distinct(),
-                            column, "left_semi")
+        asked = keys.select(F.col(key_col).alias(column)).filter(F.col(column).isNotNull())
+        matched = dealt_anew(rows.join(asked, column, "left_semi"))
     else:
         matched = rows.filter(F.col(column).isin(list(keys)))
     return matched.distinct()

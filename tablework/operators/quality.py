@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablework.functions.joins import dealt_anew
 from tablework.functions.text import too_long
 from tablework.sources.schemas import Check, TableSpec
 
@@ -75,15 +76,18 @@ def unique_violations(distinct_rows: DataFrame, key: str, column: str) -> DataFr
     """
     holders = (distinct_rows.filter(F.col(column).isNotNull())
                .groupBy(column).agg(F.min(key).alias("_holder")))
-    return (distinct_rows.join(holders, column)
+    return (distinct_rows.join(dealt_anew(holders), column)
             .filter(F.col(key) > F.col("_holder"))
             .select(key, F.lit(f"{column}_unique").alias("rule")))
 
 
 def reference_violations(distinct_rows: DataFrame, key: str, column: str, parent_keys: DataFrame,
                          rule: str) -> DataFrame:
-    """Rows whose non-null ``column`` names no key in ``parent_keys`` (one column)."""
-    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias(column)).distinct()
+    """Rows whose non-null ``column`` names no key in ``parent_keys`` (one column).
+
+    The keys may repeat: an anti join does not mind, and without an aggregate before it, Spark can split a hot key.
+    """
+    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias(column))
     return (distinct_rows.filter(F.col(column).isNotNull())
             .join(parents, column, "left_anti")
             .select(key, F.lit(rule).alias("rule")))
@@ -111,7 +115,7 @@ def table_violations(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFr
 
 def orphan_counts(child: DataFrame, column: str, parent_keys: DataFrame, reference: str) -> DataFrame:
     """One row: distinct child rows, how many have a null ``column``, how many dangle."""
-    parents = (parent_keys.select(F.col(parent_keys.columns[0]).alias(column)).distinct()
+    parents = (dealt_anew(parent_keys.select(F.col(parent_keys.columns[0]).alias(column)).distinct())
                .withColumn("_found", F.lit(True)))
     return (child.distinct()
             .join(parents, column, "left")

@@ -108,8 +108,14 @@ class Check:
     values: tuple[str, ...] = ()
 
 
+#: Default of a column that takes the moment its row is written.
+NOW = "now"
+
+
 @dataclass(frozen=True)
 class TableSpec:
+    """A table's key, rules and defaults; ``defaults`` lists the columns that a new row may leave out, with their values."""
+
     name: str
     key: str
     required: tuple[str, ...] = ()
@@ -118,6 +124,7 @@ class TableSpec:
     references: tuple[Reference, ...] = ()
     checks: tuple[Check, ...] = ()
     quality_lengths: tuple[str, ...] | None = field(default=None)
+    defaults: tuple[tuple[str, object], ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -145,7 +152,8 @@ SPECS: dict[str, TableSpec] = {
         max_length=(("product_name", 100),)),
     "shop_orders": TableSpec(
         "shop_orders", "order_id",
-        references=(Reference("customer_id", "shop_customers", "customer_id"),)),
+        references=(Reference("customer_id", "shop_customers", "customer_id"),),
+        defaults=(("order_date", NOW), ("total_amount", 0))),
     "order_items": TableSpec(
         "order_items", "order_item_id",
         required=("quantity", "price"),
