@@ -12,10 +12,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablework.operators import catalog, shop_reports
+from tablework.operators import catalog, charts, shop_reports
 from tablework.session import new_run_dir
 from tablework.sources import layouts
-from tablework.sources.tables import read_table
+from tablework.sources.tables import read_table, table_path
+from tablework.sources.versions import commit, committed
 
 
 def _shop(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -241,3 +242,56 @@ SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY shared_or
        partner_id, shared_orders
 FROM p QUALIFY place <= 5
 """
+
+
+def daily_charts(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's ten most-played tracks."""
+    plays = read_table(spark, root, "listen_history").dropDuplicates(["id"])
+    tracks = read_table(spark, root, "tracks")
+    return charts.daily_charts(charts.daily_counts(plays, tracks), tracks)
+
+
+def recommend_playlist_tracks(spark: SparkSession, root: str, out: str | None = None, store: str | None = None) -> DataFrame:
+    """Ten new tracks for every playlist from its owner's favourite genre; the pairs are appended to the playlist links."""
+    out = out or new_run_dir(spark, "recommendations")
+    names = ("playlists", "playlist_tracks", "listen_history", "tracks", "albums")
+    charts.recommend_tracks(*(read_table(spark, root, t) for t in names)).write.mode("errorifexists").parquet(f"{out}/recommendations")
+    found = spark.read.parquet(f"{out}/recommendations")
+    found.select("playlist_id", "track_id").write.mode("errorifexists").parquet(f"{out}/playlist_tracks")
+    store = store or out
+    tables = {} if "playlist_tracks" in committed(spark, store)[1] else {"playlist_tracks": table_path(root, "playlist_tracks")}
+    commit(spark, store, tables, {"playlist_tracks": f"{out}/playlist_tracks"})
+    return found
+
+
+DAILY_CHARTS_SQL = """
+WITH counts AS (
+  SELECT CAST(p.listened_at AS DATE) AS day, p.track_id, t.title, count(*) AS plays
+  FROM (SELECT DISTINCT id, track_id, listened_at FROM listen_history) p
+  JOIN (SELECT DISTINCT id, title FROM tracks) t ON p.track_id = t.id
+  GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY plays DESC, track_id) AS place FROM counts)
+SELECT day, CAST(place AS INTEGER) AS place, track_id, title, plays FROM ranked WHERE place <= 10
+"""
+
+# Every playlist is paired with every track of the genre, then the excluded ones are left out.
+RECOMMEND_PLAYLIST_TRACKS_SQL = """
+WITH plays AS (
+  SELECT h.user_id, h.track_id, a.genre
+  FROM (SELECT DISTINCT * FROM listen_history) h
+  JOIN (SELECT DISTINCT id, album_id FROM tracks) t ON h.track_id = t.id
+  JOIN (SELECT DISTINCT id, genre FROM albums) a ON t.album_id = a.id
+  WHERE h.user_id IS NOT NULL AND a.genre IS NOT NULL),
+favourite AS (
+  SELECT user_id, genre FROM (
+    SELECT user_id, genre, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, genre) AS n FROM plays GROUP BY user_id, genre)
+  WHERE n = 1),
+totals AS (SELECT genre, track_id, count(*) AS plays FROM plays GROUP BY genre, track_id),
+ranked AS (
+  SELECT p.id AS playlist_id, t.track_id, t.plays,
+         row_number() OVER (PARTITION BY p.id ORDER BY t.plays DESC, t.track_id) AS place
+  FROM (SELECT DISTINCT id, user_id FROM playlists) p JOIN favourite f ON p.user_id = f.user_id JOIN totals t ON f.genre = t.genre
+  WHERE NOT EXISTS (SELECT 1 FROM plays h WHERE h.user_id = p.user_id AND h.track_id = t.track_id)
+    AND NOT EXISTS (SELECT 1 FROM playlist_tracks l WHERE l.playlist_id = p.id AND l.track_id = t.track_id))
+SELECT playlist_id, track_id, CAST(place AS INTEGER) AS place, plays FROM ranked WHERE place <= 10
+"""
