@@ -17,11 +17,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablework.llm.common import mix, text_rows, word_hashes, written
 from tablework.llm.components import connected_components
@@ -32,8 +34,10 @@ FREQUENT = 100_000
 FEW = 12
 #: Nodes around a hub up to which their outlines are compared first.
 MANY = 1000
-#: Shingles in a block of nodes that are compared with one another.
-BLOCK = 250_000
+#: Shingles and nodes in a block of nodes that are compared with one another.
+BLOCK, MEMBERS = 250_000, 1500
+#: Bits of the table that tells which texts are still needed. Others that share a bit with a needed one are dropped later.
+NEEDED_BITS = 24
 #: Characters of text behind one shard of an index.
 SHARD = 24_000_000
 _ODD = np.random.default_rng(2).integers(1 << 62, size=16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -221,7 +225,30 @@ def _sifted(stars: DataFrame, heads: DataFrame, percent: int, shards: int) -> Da
     return left.union(counted.where(F.col("nodes") >= MANY).select("hub", "node", F.lit(False)))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _with_text(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` (doc_id, text_hash, ...) with their texts.
+
+    Most texts are needed by no row. A table of fixed size, one bit for many texts, keeps them from being shuffled.
+    """
+    bit = F.xxhash64("doc_id", "text_hash")
+    words = 1 << (NEEDED_BITS - 6)
+    found = (rows.groupBy(F.shiftrightunsigned(bit, 6).bitwiseAND(words - 1).alias("place"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, int(xxhash64(doc_id, text_hash) & 63))")).alias("bits"))
+             .toPandas())
+    table = np.zeros(words, np.uint64)
+    table[found["place"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    needed = docs.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf(T.BooleanType())
+    def is_needed(bits: pd.Series) -> pd.Series:
+        own = bits.to_numpy(np.int64).view(np.uint64)
+        held = needed.value[(own >> np.uint64(6)) & np.uint64(words - 1)] >> (own & np.uint64(63))
+        return pd.Series(held & np.uint64(1) == 1, bits.index)
+
+    return docs.where(is_needed(bit)).join(rows, ["doc_id", "text_hash"])
+
+
+def _similar(pairs: DataFrame, heads: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (hub, node) whose sets are similar enough.
 
     Nodes are sorted behind their hub, so a task holds one hub and reads the others past it. Hubs of very many
@@ -229,11 +256,12 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     """
     places = F.ceil(F.col("nodes") / 256)
     pairs = (pairs.join(pairs.groupBy("hub").agg(F.count("*").alias("nodes")), "hub")
-             .select("hub", "node", F.pmod("node", places).alias("part")))
-    members = pairs.join(texts, "node").select("hub", "node", "part", F.lit(True).alias("is_member"), "text")
-    heads = pairs.select("hub", "part").distinct().join(texts.withColumnRenamed("node", "hub"), "hub").select(
-        "hub", F.col("hub").alias("node"), "part", F.lit(False).alias("is_member"), "text")
-    rows = heads.union(members).repartition("hub", "part").sortWithinPartitions("hub", "part", "is_member")
+             .select("hub", "node", F.pmod("node", places).alias("part"), F.lit(True).alias("is_member")))
+    hubs = pairs.select("hub", F.col("hub").alias("node"), "part", F.lit(False).alias("is_member")).distinct()
+    # written first, so that the size is known before texts would be shuffled for the join
+    asked = written(pairs.union(hubs).join(heads.select("node", "doc_id", "text_hash"), "node"), "jaccard")
+    rows = (_with_text(asked, docs).select("hub", "node", "part", "is_member", "text")
+            .repartition("hub", "part").sortWithinPartitions("hub", "part", "is_member"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.zeros(0, np.uint64)
@@ -258,19 +286,24 @@ def _is_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
             and len(np.intersect1d(a, b, assume_unique=True)) >= needed)
 
 
-def _bridges(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between nodes around one hub that are not yet in one group; ``members`` has hub, node, root, n.
+def _bridges(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between nodes around one hub that are not yet in one group; ``members`` has hub, node, doc_id, text_hash, root, n.
 
     The nodes are cut into blocks of bounded size, and each pair of blocks counts all its intersections as one
-    matrix product. One link for each two groups is returned, not every similar pair.
+    matrix product. Blocks of the hub's largest group only meet blocks of the other nodes, so a group of very many near
+    copies is not compared with itself. One link for each two groups is returned, not every similar pair.
     """
-    hubs = (members.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum("n").alias("all"))
-            .where("low <> high").select("hub", F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (members.join(hubs, "hub").select("hub", "node", "root", block.alias("block"), other.alias("other"))
-             .join(texts, "node").select("hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                                         "node", "root", "text"))
+    groups = members.groupBy("hub", "root").agg(F.count("*").alias("nodes"), F.sum("n").alias("all"))
+    largest = groups.groupBy("hub").agg(F.max(F.struct("nodes", "all", "root")).alias("main"), F.count("*").alias("groups"),
+                                        F.sum("nodes").alias("nodes"), F.sum("all").alias("all")).where("groups > 1")
+    blocks = lambda nodes, all_of: F.greatest(F.ceil(nodes / MEMBERS), F.ceil(all_of / BLOCK)).cast("int")
+    hubs = largest.select("hub", F.col("main.root").alias("main"), blocks(F.col("main.nodes"), F.col("main.all")).alias("mains"),
+                          blocks(F.col("nodes") - F.col("main.nodes"), F.col("all") - F.col("main.all")).alias("rests"))
+    is_main = F.col("root") == F.col("main")
+    own = F.pmod(F.xxhash64("node"), F.when(is_main, F.col("mains")).otherwise(F.col("rests"))).cast("int") + F.when(is_main, F.col("rests")).otherwise(0)
+    other = F.explode(F.sequence(F.lit(0), F.col("rests") - 1 + F.when(is_main, 0).otherwise(F.col("mains"))))
+    asked = written(members.join(hubs, "hub").select("hub", "node", "doc_id", "text_hash", "root", own.alias("own"), other.alias("other")), "jaccard")
+    dealt = _with_text(asked, docs).select("hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "root", "text")
 
     def link(rows: pa.Table) -> pa.Table:
         node, root = (rows[c].to_numpy() for c in ("node", "root"))
@@ -312,15 +345,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                     .select("node", "head.*"), "jaccard")
     sifted = written(_sifted(stars, heads, percent, shards), "jaccard")
     pairs, stars = (sifted.where(F.col("is_pair") == kind).select("hub", "node") for kind in (True, False))
-    named = sifted.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
-    # written first, so that its size is known before the texts would be shuffled for the join
-    named = written(heads.join(named, "node").select("node", "doc_id", "text_hash"), "jaccard")
-    texts = written(docs.join(named, ["doc_id", "text_hash"]).select("node", "text"), "jaccard")
-    close = written(_similar(pairs, texts, size, percent).union(_similar(stars, texts, size, percent)), "jaccard")
+    close = written(_similar(pairs.union(stars).distinct(), heads, docs, size, percent), "jaccard")
     groups = connected_components(close.select(F.col("hub").alias("a"), F.col("node").alias("b")))
-    members = (stars.join(groups, "node", "left").join(heads.select("node", "n"), "node")
-               .select("hub", "node", F.coalesce("root", "node").alias("root"), "n"))
-    links = close.union(_bridges(members, texts, size, percent))
+    members = (stars.join(groups, "node", "left").join(heads.select("node", "doc_id", "text_hash", "n"), "node")
+               .select("hub", "node", "doc_id", "text_hash", F.coalesce("root", "node").alias("root"), "n"))
+    links = close.union(_bridges(members, docs, size, percent))
     groups = connected_components(links.select(F.col("hub").alias("a"), F.col("node").alias("b")))
     label = (real.select("node", "doc_id").join(groups, "node", "left").groupBy(F.coalesce("root", "node").alias("root"))
              .agg(F.min("doc_id").alias("component_id")))
