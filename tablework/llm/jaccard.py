@@ -17,13 +17,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablework.llm.common import mix, text_rows, word_hashes, written
 from tablework.llm.components import connected_components
@@ -38,8 +36,8 @@ MANY = 1000
 BLOCK, MEMBERS = 250_000, 1500
 #: Bits of the table that tells which texts are still needed. Others that share a bit with a needed one are dropped later.
 NEEDED_BITS = 24
-#: Characters of text behind one shard of an index.
-SHARD = 24_000_000
+#: Characters of text behind one shard of an index, and texts taken apart at once.
+SHARD, SLICE = 12_000_000, 2000
 _ODD = np.random.default_rng(2).integers(1 << 62, size=16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -100,12 +98,19 @@ def _first(found: np.ndarray, n: int, frequent: np.ndarray, counts: np.ndarray)
     return rare if len(rare) >= n else found[np.lexsort((found, often))[:n]]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``SLICE`` rows, so that few texts are held as Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE):
+            yield batch.slice(start, SLICE)
+
+
 def _frequent_shingles(docs: DataFrame, size: int) -> Broadcast:
-    """The shingles that stand in most documents, with their counts. Each batch of documents reports those that it
+    """The shingles that stand in most documents, with their counts. Each slice of documents reports those that it
     holds at least four times; the table is bounded by ``FREQUENT``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = np.concatenate([np.zeros(0, np.uint64), *(shingles(t.as_py(), size) for t in batch.column(0))])
             # sorted in place, a shingle held four times equals the one three places on: no second copy of all is needed
             found.sort()
@@ -125,7 +130,7 @@ def _nodes(docs: DataFrame, size: int, percent: int, frequent: Broadcast) -> Dat
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = frequent.value
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for doc_id, text, text_hash in zip(*(c.to_pylist() for c in batch.columns)):
                 found = shingles(text, size)
@@ -228,24 +233,15 @@ def _sifted(stars: DataFrame, heads: DataFrame, percent: int, shards: int) -> Da
 def _with_text(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """``rows`` (doc_id, text_hash, ...) with their texts.
 
-    Most texts are needed by no row. A table of fixed size, one bit for many texts, keeps them from being shuffled.
+    Most texts are needed by no row. A table with one bit for many texts keeps them from being shuffled; it has at most
+    ``2 ** (NEEDED_BITS - 6)`` rows of 64 bits, however many rows ask, so it can be broadcast.
     """
-    bit = F.xxhash64("doc_id", "text_hash")
-    words = 1 << (NEEDED_BITS - 6)
-    found = (rows.groupBy(F.shiftrightunsigned(bit, 6).bitwiseAND(words - 1).alias("place"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, int(xxhash64(doc_id, text_hash) & 63))")).alias("bits"))
-             .toPandas())
-    table = np.zeros(words, np.uint64)
-    table[found["place"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
-    needed = docs.sparkSession.sparkContext.broadcast(table)
-
-    @F.pandas_udf(T.BooleanType())
-    def is_needed(bits: pd.Series) -> pd.Series:
-        own = bits.to_numpy(np.int64).view(np.uint64)
-        held = needed.value[(own >> np.uint64(6)) & np.uint64(words - 1)] >> (own & np.uint64(63))
-        return pd.Series(held & np.uint64(1) == 1, bits.index)
-
-    return docs.where(is_needed(bit)).join(rows, ["doc_id", "text_hash"])
+    place = F.expr(f"shiftrightunsigned(xxhash64(doc_id, text_hash), 6) & {(1 << (NEEDED_BITS - 6)) - 1}")
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id, text_hash) & 63))")
+    needed = rows.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits"))
+    some = docs.withColumns({"_place": place, "_bit": bit}).join(
+        F.broadcast(needed), (F.col("_place") == F.col("place")) & (F.col("bits").bitwiseAND(F.col("_bit")) != 0), "left_semi")
+    return some.drop("_place", "_bit").join(rows, ["doc_id", "text_hash"])
 
 
 def _similar(pairs: DataFrame, heads: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -265,7 +261,7 @@ def _similar(pairs: DataFrame, heads: DataFrame, docs: DataFrame, size: int, per
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.zeros(0, np.uint64)
-        for batch in batches:
+        for batch in _slices(batches):
             keep = []
             for is_member, text in zip(batch.column("is_member").to_pylist(), batch.column("text").to_pylist()):
                 own = shingles(text, size)
