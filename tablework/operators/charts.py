@@ -1,4 +1,4 @@
-"""What listeners play most: daily charts, and tracks to recommend for a playlist."""
+"""What listeners play: daily charts, tracks to recommend for a playlist, and the audience of each artist."""
 
 from __future__ import annotations
 
@@ -64,3 +64,23 @@ def recommend_tracks(playlists: DataFrame, links: DataFrame, plays: DataFrame, t
               .join(passed, ["playlist_id", "rank"], "left_anti"))
     place = F.row_number().over(Window.partitionBy("playlist_id").orderBy("rank"))
     return (walked.join(ranking, ["genre", "rank"]).withColumn("place", place).select("playlist_id", "track_id", "place", "plays"))
+
+
+def artist_audience(plays: DataFrame, tracks: DataFrame, albums: DataFrame, artists: DataFrame) -> DataFrame:
+    """artist_id, month, artist_name, plays, listeners, new_listeners for each artist and month with a play.
+
+    ``plays`` has one row a play. They are counted per track, listener and month before they meet the catalog, so neither
+    a hit nor a busy listener brings all its plays to one task. A listener is new in the first month with a play of the
+    artist; plays without a user_id count as plays only.
+    """
+    by = (albums.select(F.col("id").alias("album_id"), "artist_id").distinct()
+          .join(artists.select(F.col("id").alias("artist_id"), "artist_name"), "artist_id"))
+    catalog = tracks.select(F.col("id").alias("track_id"), "album_id").distinct().join(by, "album_id")
+    month = F.trunc("listened_at", "month").alias("month")
+    counts = (plays.filter(F.col("track_id").isNotNull()).groupBy("track_id", "user_id", month).agg(F.count("*").alias("plays"))
+              .join(dealt_anew(catalog.select("track_id", "artist_id", "artist_name")), "track_id")
+              .groupBy("artist_id", "artist_name", "user_id", "month").agg(F.sum("plays").alias("plays")))
+    first = F.min("month").over(Window.partitionBy("artist_id", "artist_name", "user_id"))
+    is_new = F.col("user_id").isNotNull() & (F.col("month") == F.col("_first"))
+    return (counts.withColumn("_first", first).groupBy("artist_id", "month", "artist_name")
+            .agg(F.sum("plays").alias("plays"), F.count("user_id").alias("listeners"), F.count_if(is_new).alias("new_listeners")))

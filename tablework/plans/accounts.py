@@ -6,11 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablework.operators import wallets
+from tablework.operators import erasure, wallets
 from tablework.plans.defaults import TODAY
 from tablework.session import new_run_dir
 from tablework.sources.schemas import WALLET_SCHEMA
-from tablework.sources.tables import read_table
+from tablework.sources.tables import read_table, table_path
+from tablework.sources.versions import commit
 
 
 def provision_wallets(spark: SparkSession, root: str, today: dt.date = TODAY, out: str | None = None) -> DataFrame:
@@ -31,3 +32,26 @@ SELECT DISTINCT user_id, current_balance FROM user_wallet
 UNION ALL
 SELECT user_id, CAST(0 AS DECIMAL(10, 2)) FROM fits WHERE user_id NOT IN (SELECT user_id FROM user_wallet)
 """
+
+
+def erase_listeners(spark: SparkSession, root: str, requests: DataFrame, out: str | None = None, store: str | None = None) -> DataFrame:
+    """Erase the accounts that ``requests`` names (``user_id``) from all five tables that hold or refer to them.
+
+    Writes the tables anew under ``out``, laid out like ``root``, checks that nothing there refers to an erased account
+    or playlist, and commits them to ``store`` as one version. Unknown and null ids in the requests are ignored.
+    Returns one receipt per erased account with the number of distinct rows removed.
+    """
+    out = out or new_run_dir(spark, "erase_listeners")
+    names = (*erasure.OWNERS, "playlist_tracks")
+    tables = {name: read_table(spark, root, name) for name in names}
+    erasure.accounts_to_erase(tables["listeners"], requests).write.parquet(f"{out}/erased")
+    erased = spark.read.schema("user_id long").parquet(f"{out}/erased")
+    erasure.receipts(tables, erased).write.parquet(f"{out}/receipts")
+    for name, rows in erasure.remaining_rows(tables, erased).items():
+        rows.write.parquet(table_path(out, name))
+    written = {name: read_table(spark, out, name) for name in names}
+    missed = erasure.left_behind(written, erased, erasure.erased_playlists(tables["playlists"], erased)).first()
+    if missed:
+        raise RuntimeError(f"{missed['table_name']} still refers to an erased account; nothing was committed")
+    commit(spark, store or out, {name: table_path(out, name) for name in names})
+    return spark.read.parquet(f"{out}/receipts")

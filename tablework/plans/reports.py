@@ -264,6 +264,25 @@ def recommend_playlist_tracks(spark: SparkSession, root: str, out: str | None =
     return found
 
 
+def artist_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Each artist's plays, listeners and first-time listeners by month."""
+    plays = read_table(spark, root, "listen_history").dropDuplicates(["id"])
+    return charts.artist_audience(plays, *(read_table(spark, root, t) for t in ("tracks", "albums", "artists")))
+
+
+ARTIST_AUDIENCE_SQL = """
+WITH p AS (
+  SELECT r.id AS artist_id, r.artist_name, h.user_id, CAST(date_trunc('month', h.listened_at) AS DATE) AS month
+  FROM (SELECT DISTINCT * FROM listen_history) h
+  JOIN (SELECT DISTINCT id, album_id FROM tracks) t ON h.track_id = t.id
+  JOIN (SELECT DISTINCT id, artist_id FROM albums) a ON t.album_id = a.id
+  JOIN (SELECT DISTINCT id, artist_name FROM artists) r ON a.artist_id = r.id)
+SELECT artist_id, month, artist_name, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+       count(DISTINCT user_id) FILTER (NOT EXISTS (
+         SELECT 1 FROM p e WHERE e.artist_id = p.artist_id AND e.user_id = p.user_id AND e.month < p.month)) AS new_listeners
+FROM p GROUP BY ALL
+"""
+
 DAILY_CHARTS_SQL = """
 WITH counts AS (
   SELECT CAST(p.listened_at AS DATE) AS day, p.track_id, t.title, count(*) AS plays
