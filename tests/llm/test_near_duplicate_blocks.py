@@ -6,6 +6,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablework.llm import jaccard
 from tablework.llm.jaccard import shingles
@@ -42,3 +43,19 @@ def test_large_hubs_in_blocks_equal_brute_force(documents, monkeypatch, seed):
         texts.append((i, " ".join(own[:rng.randint(48, 60)])))
     found = {r["doc_id"]: r["component_id"] for r in jaccard.near_duplicates(documents(texts)).collect()}
     assert found == _groups(texts)
+
+
+def _feeds_python_from_python(plan, inside=False):
+    """Whether one task of the plan would run a Python step on the rows of another, with a process for each."""
+    name = plan.nodeName()
+    if inside and name == "MapInArrow":
+        return True
+    inside = name == "MapInArrow" or inside and name in ("Project", "Filter")
+    return any(_feeds_python_from_python(plan.children().apply(i), inside) for i in range(plan.children().size()))
+
+
+def test_shared_shingles_need_one_python_process_a_task(spark, documents):
+    docs = jaccard.text_rows(documents([(i, f"a b c d e f g {i % 3}") for i in range(12)])).withColumn("text_hash", F.xxhash64("text"))
+    frequent = jaccard._frequent_shingles(docs, 5)
+    stars = jaccard._stars(jaccard.written(jaccard._nodes(docs, 5, 80, frequent), "jaccard"), frequent, 2)
+    assert not _feeds_python_from_python(stars._jdf.queryExecution().sparkPlan())
