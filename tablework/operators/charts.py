@@ -16,13 +16,14 @@ def daily_counts(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     return counts.join(tracks.select(F.col("id").alias("track_id")), "track_id", "left_semi").select("day", "track_id", "plays")
 
 
-def daily_charts(counts: DataFrame, tracks: DataFrame, places: int = 10) -> DataFrame:
+def daily_charts(counts: DataFrame, tracks: DataFrame, places: int = 10, is_total: bool = False) -> DataFrame:
     """The ``places`` most-played tracks of each day, ties to the lower track_id, with their stored titles.
 
-    ``counts`` may hold several rows for a day and track; they add up. The rank keeps ``places`` rows a day before the
-    shuffle already.
+    ``counts`` may hold several rows for a day and track; they add up. With ``is_total`` it holds one row for each, which
+    spares a task from keeping all of them in memory once more. The rank keeps ``places`` rows a day before the shuffle
+    already.
     """
-    totals = counts.groupBy("day", "track_id").agg(F.sum("plays").alias("plays"))
+    totals = counts if is_total else counts.groupBy("day", "track_id").agg(F.sum("plays").alias("plays"))
     order = Window.partitionBy("day").orderBy(F.desc("plays"), "track_id")
     best = totals.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= places)
     titles = tracks.select(F.col("id").alias("track_id"), "title").distinct()
