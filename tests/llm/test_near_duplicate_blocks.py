@@ -59,3 +59,10 @@ def test_shared_shingles_need_one_python_process_a_task(spark, documents):
     frequent = jaccard._frequent_shingles(docs, 5)
     stars = jaccard._stars(jaccard.written(jaccard._nodes(docs, 5, 80, frequent), "jaccard"), frequent, 2)
     assert not _feeds_python_from_python(stars._jdf.queryExecution().sparkPlan())
+
+
+def test_frequent_shingles_are_counted_over_many_slices(documents, monkeypatch):
+    monkeypatch.setattr(jaccard, "SLICE", 2)
+    docs = documents([(i, "a b c d e") for i in range(8)]).coalesce(1)
+    keys, counts = jaccard._frequent_shingles(docs, 5).value
+    assert (keys.tolist(), counts.tolist()) == (shingles("a b c d e", 5).tolist(), [8])
